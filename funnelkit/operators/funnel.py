@@ -14,13 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.functions import case_map, flag, is_one
-from funnelkit.operators.activity import (
-    confirm_flags_from,
-    contact_flags_by_unit,
-    offer_activity,
-    unit_revenue,
-    view_flags_from,
-)
+from funnelkit.operators.activity import contact_flags_by_unit, offer_activity, unit_revenue
 from funnelkit.operators.cohort import COHORT_KEY, experiment_cohort
 from funnelkit.sources import Sources
 from funnelkit.spec import ExperimentConfig, OfferRule
@@ -40,35 +34,43 @@ UNIT_FUNNEL_TAIL = [
 
 @dataclass(frozen=True)
 class Activity:
-    """Per-user summaries that the cohort is widened with."""
+    """Per-user summaries that the cohort is widened with.
 
-    views: DataFrame
-    confirms: DataFrame
+    `offers` carries view and confirm flags together (with has_view / has_confirm markers), so
+    the click fact is scanned, matched to staging and reduced once for both.
+    """
+
+    offers: DataFrame
     revenue: DataFrame
     contacts: DataFrame
 
 
 def activity_summaries(sources: Sources, cfg: ExperimentConfig) -> Activity:
-    offers = offer_activity(sources.click_events, sources.staged_events, sources.account_keys, cfg)
     return Activity(
-        views=view_flags_from(offers, cfg),
-        confirms=confirm_flags_from(offers, cfg),
+        offers=offer_activity(sources.click_events, sources.staged_events, sources.account_keys, cfg),
         revenue=unit_revenue(sources.revenue_lines, sources.listed_products, cfg),
         contacts=contact_flags_by_unit(sources.care_contacts, cfg),
     )
 
 
 def attach_activity(cohort: DataFrame, activity: Activity, cfg: ExperimentConfig) -> DataFrame:
-    """Left-join the four summaries to the cohort on unit_id. Every summary has one row per
-    user, so the cohort keeps its row count; missing summaries leave NULL. All inputs are
-    partitioned by unit_id, so the joins chain without re-shuffling the cohort."""
+    """Left-join the summaries to the cohort on unit_id. Every summary has one row per user, so
+    the cohort keeps its row count; missing summaries leave NULL (a user with clicks but no
+    qualifying view has NULL view flags, and vice versa). All inputs are partitioned by
+    unit_id, so the joins chain without re-shuffling the cohort."""
+    viewed = F.col("has_view") == 1
+    clicked = F.col("has_confirm") == 1
     return (
-        cohort.join(activity.views, "unit_id", "left")
-        .join(activity.confirms, "unit_id", "left")
+        cohort.join(activity.offers, "unit_id", "left")
         .join(activity.revenue, "unit_id", "left")
         .join(activity.contacts, "unit_id", "left")
         .select(
-            *COHORT_KEY, *cfg.view_columns, *cfg.rule_columns, "total_revenue", "contact_review", "contact_nonreview"
+            *COHORT_KEY,
+            *[F.when(viewed, F.col(c)).alias(c) for c in cfg.view_columns],
+            *[F.when(clicked, F.col(c)).alias(c) for c in cfg.rule_columns],
+            "total_revenue",
+            "contact_review",
+            "contact_nonreview",
         )
     )
 
