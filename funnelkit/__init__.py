@@ -6,6 +6,14 @@ variant, attributes actual and projected revenue, and reports conversion and con
 segment, plus audits, daily trends, statistical tests, ingestion and streaming jobs around it.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Ship this package's functions (pandas UDF bodies, mapInPandas steps) to Python workers by
+# value, so executors need no installed copy of funnelkit.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 from funnelkit.spec import UPSELL_SCREEN_TEST, ExperimentConfig, ExperimentSpec, load_config
 
 __all__ = ["UPSELL_SCREEN_TEST", "ExperimentConfig", "ExperimentSpec", "load_config"]
