@@ -11,6 +11,7 @@ import math
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 
 def normal_two_sided_p(z: float | None) -> float | None:
@@ -42,12 +43,12 @@ def chi_square_sf(x: float | None, dof: int | None) -> float | None:
     return min(1.0, total)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def _two_sided_p(z: pd.Series) -> pd.Series:
     return z.map(lambda v: normal_two_sided_p(None if pd.isna(v) else float(v)))
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def _chi_square_p(x: pd.Series, dof: pd.Series) -> pd.Series:
     return pd.Series(
         [chi_square_sf(None if pd.isna(a) else float(a), None if pd.isna(b) else int(b)) for a, b in zip(x, dof)]
