@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelkit.functions import day_of, flag, is_one
-from funnelkit.operators.activity import contact_unit_id, qualifying_revenue_lines, user_keys
+from funnelkit.operators.activity import contact_unit_id, qualifying_contacts, qualifying_revenue_lines, user_keys
 from funnelkit.operators.cohort import cohort_units, variant_name
 from funnelkit.spec import ExperimentConfig
 
@@ -298,3 +298,30 @@ def contact_key_match(care_contacts: DataFrame, cohort: DataFrame) -> DataFrame:
         .join(members, F.col("_id") == F.col("matched_unit_id"), "left")
         .select("contact_unit_id", "matched_unit_id", numeric.alias("numeric_unit_id"))
     )
+
+
+def contact_rate_by_queue(funnel: DataFrame, care_contacts: DataFrame, cfg: ExperimentConfig) -> DataFrame:
+    """Per variant and each review or expert queue: buyers (distinct cohort users with a
+    purchase) who had a qualifying contact leg in that queue, matched by exact decimal text of
+    the user id, and their share of the variant's buyers (NULL when it has none)."""
+    buyers = funnel.where(is_one("purchase_flag")).select("unit_id", "variant").distinct()
+    legs = (
+        qualifying_contacts(care_contacts, cfg)
+        .select(contact_unit_id().alias("unit_id"), "queue")
+        .where(F.col("unit_id").isNotNull())
+        .distinct()
+    )
+    reached = (
+        buyers.join(legs, "unit_id", "inner").groupBy("variant", "queue").agg(F.count(F.lit(1)).alias("buyers_with_contact"))
+    )
+    queues = F.array(*[F.lit(q) for q in cfg.review_queues + cfg.expert_queues])
+    variants = funnel.groupBy("variant").agg(
+        F.countDistinct(F.when(is_one("purchase_flag"), F.col("unit_id"))).alias("buyers")
+    )
+    grid = variants.select("variant", "buyers", F.explode(queues).alias("queue"))
+    return grid.join(reached, ["variant", "queue"], "left").select(
+        "variant",
+        "queue",
+        F.coalesce(F.col("buyers_with_contact"), F.lit(0)).cast("bigint").alias("buyers_with_contact"),
+        F.when(F.col("buyers") > 0, F.coalesce(F.col("buyers_with_contact"), F.lit(0)) / F.col("buyers")).alias("rate"),
+    )

@@ -90,3 +90,8 @@ def segment_mix(spark: SparkSession, root: str) -> DataFrame:
 def contact_key_match(spark: SparkSession, root: str) -> DataFrame:
     run = load_run(spark, root)
     return audits.contact_key_match(run.sources.care_contacts, _cohort(run))
+
+
+def contact_rate_by_queue(spark: SparkSession, root: str) -> DataFrame:
+    run = load_run(spark, root)
+    return audits.contact_rate_by_queue(funnel.funnel_rows(run.sources, run.cfg), run.sources.care_contacts, run.cfg)
