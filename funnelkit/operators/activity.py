@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelkit.functions import day_of, ever
+from funnelkit.functions import day_of, ever, flag
 from funnelkit.spec import ExperimentConfig
 
 CLICK_COLUMNS = ["event_id", "load_date", "account_key", "product_year", "event_at", "page", "event_name", "action"]
@@ -87,18 +87,23 @@ def offer_page_rows(click_events: DataFrame, cfg: ExperimentConfig) -> DataFrame
     )
 
 
-def _flag_aggregates(cfg: ExperimentConfig) -> list[Column]:
+def offer_flag_columns(cfg: ExperimentConfig) -> dict[str, Column]:
+    """Row-level 0/1 markers of an offer-page row: a qualifying view, a qualifying click, a view
+    of each variant's page, and a click matching each offer rule (own page and action)."""
     view, click = qualifying_view(cfg), qualifying_click(cfg)
-    out = [ever(view).alias("has_view"), ever(click).alias("has_confirm")]
+    out = {"has_view": flag(view), "has_confirm": flag(click)}
     for v in cfg.variants:
-        out.append(ever(view & (F.col("page") == F.lit(v.page))).alias(cfg.view_column(v)))
+        out[cfg.view_column(v)] = flag(view & (F.col("page") == F.lit(v.page)))
     pages = {v.variant_id: v.page for v in cfg.variants}
     for r in cfg.rules:
-        cond = click & (F.col("page") == F.lit(pages[r.variant_id])) & (F.col("action") == F.lit(r.action))
-        out.append(ever(cond).alias(r.column))
+        out[r.column] = flag(click & (F.col("page") == F.lit(pages[r.variant_id])) & (F.col("action") == F.lit(r.action)))
     return out
 
 
+def _flag_aggregates(cfg: ExperimentConfig) -> list[Column]:
+    return [F.max(c).alias(name) for name, c in offer_flag_columns(cfg).items()]
+
+
 def offer_activity(
     click_events: DataFrame, staged_events: DataFrame, account_keys: DataFrame, cfg: ExperimentConfig
 ) -> DataFrame:
