@@ -6,6 +6,7 @@ import pytest
 from conftest import assert_same_rows, duck_rows, spark_rows
 
 from funnelkit.operators import audits_sql as sql
+from funnelkit.operators import funnel_sql
 from funnelkit.plans import audits
 
 CASES = {
@@ -24,6 +25,7 @@ CASES = {
     "test_account_excluded_report": (audits.test_account_excluded_report, sql.TEST_ACCOUNT_EXCLUDED_REPORT_SQL),
     "segment_mix": (audits.segment_mix, sql.SEGMENT_MIX_SQL),
     "contact_key_match": (audits.contact_key_match, sql.CONTACT_KEY_MATCH_SQL),
+    "contact_rate_by_queue": (audits.contact_rate_by_queue, funnel_sql.CONTACT_RATE_BY_QUEUE_SQL),
 }
 
 
