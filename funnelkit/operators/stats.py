@@ -386,3 +386,47 @@ def bayes_win_probability(
         F.col("p").alias("purchases"),
         (F.coalesce(F.col("wins"), F.lit(0)) / F.lit(float(per_task * tasks))).alias("win_probability"),
     )
+
+
+SEGMENT_DIMENSIONS = ["tier", "age_segment", "tenure"]
+
+
+def benjamini_hochberg(p_value: Column, order_key: list[str]) -> Column:
+    """Benjamini-Hochberg adjusted q-value of each row's p-value among all rows with one: q for
+    rank i of m is min over ranks j >= i of p_j * m / j, capped at 1. Meant for aggregated rows
+    (one per test), so the unpartitioned window holds a handful of rows."""
+    tests = Window.partitionBy()
+    ascending = Window.partitionBy().orderBy(p_value.asc_nulls_last(), *order_key)
+    descending = (
+        Window.partitionBy()
+        .orderBy(p_value.desc_nulls_first(), *[F.col(c).desc() for c in order_key])
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    m = F.count(p_value).over(tests)
+    raw = p_value * m / F.row_number().over(ascending)
+    return F.when(p_value.isNotNull(), F.least(F.lit(1.0), F.min(raw).over(descending)))
+
+
+def segment_significance(funnel: DataFrame, cfg: ExperimentConfig) -> DataFrame:
+    """Per segment (tier, age band, tenure) and treatment: purchases per cohort row against the
+    control's in the same segment, the pooled two-proportion z test, and Benjamini-Hochberg
+    q-values over all segment tests with a p-value. Segments with no control or no treatment
+    rows have NULL z, p and q."""
+    cells = funnel.groupBy("variant", *SEGMENT_DIMENSIONS).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("purchase_flag").cast("bigint").alias("p")
+    )
+    joined = _with_control(cells, cfg, SEGMENT_DIMENSIONS, ["n", "p"])
+    z = two_proportion_z(F.col("p"), F.col("n"), F.col("control_p"), F.col("control_n"))
+    tested = joined.select(
+        "variant",
+        *SEGMENT_DIMENSIONS,
+        F.col("n").alias("n_rows"),
+        F.col("p").alias("purchases"),
+        (F.col("p") / F.col("n")).alias("rate"),
+        F.col("control_n").cast("bigint").alias("control_rows"),
+        (F.col("control_p") / F.col("control_n")).alias("control_rate"),
+        z.alias("z"),
+    ).withColumn("p_value", two_sided_p_value(F.col("z")))
+    return tested.withColumn(
+        "q_value", benjamini_hochberg(F.col("p_value"), ["variant", *SEGMENT_DIMENSIONS])
+    )

@@ -60,3 +60,8 @@ def revenue_bootstrap_interval(spark: SparkSession, root: str) -> DataFrame:
 def bayes_win_probability(spark: SparkSession, root: str) -> DataFrame:
     run, rows = _funnel(spark, root)
     return stats.bayes_win_probability(rows, run.cfg)
+
+
+def segment_significance(spark: SparkSession, root: str) -> DataFrame:
+    run, rows = _funnel(spark, root)
+    return stats.segment_significance(rows, run.cfg)
