@@ -11,10 +11,12 @@ Spark driver.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from dataclasses import dataclass, replace
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 # Reference tables larger than this are not treated as configuration.
@@ -177,28 +179,51 @@ class ExperimentConfig:
         return replace(self, spec=spec)
 
 
-def _bounded(df: DataFrame, name: str, cap: int = MAX_CONFIG_ROWS) -> list:
-    rows = df.limit(cap + 1).collect()
-    if len(rows) > cap:
-        raise ValueError(f"reference table {name} has more than {cap} rows; it is not configuration")
-    return rows
+def _bounded_tables(tables: dict[str, tuple[DataFrame, int]]) -> dict[str, list[Row]]:
+    """Rows of several small tables in one Spark job. Each table is cut at its cap plus one row
+    before the union, so at most the caps' sum of rows reaches the driver; a table over its cap
+    is an error, not configuration."""
+    parts = [
+        df.limit(cap + 1).select(F.lit(name).alias("table_name"), F.to_json(F.struct(*df.columns)).alias("row"))
+        for name, (df, cap) in tables.items()
+    ]
+    collected = reduce(DataFrame.unionByName, parts).collect()
+    out: dict[str, list[Row]] = {name: [] for name in tables}
+    for r in collected:
+        values = json.loads(r.row, parse_float=Decimal)
+        columns = tables[r.table_name][0].columns
+        out[r.table_name].append(Row(**{c: values.get(c) for c in columns}))
+    for name, (_, cap) in tables.items():
+        if len(out[name]) > cap and name != "listed_items":
+            raise ValueError(f"reference table {name} has more than {cap} rows; it is not configuration")
+    return out
 
 
 def load_config(sources, spec: ExperimentSpec) -> ExperimentConfig:
-    """Read the reference tables of `sources` for `spec.experiment_id` (bounded reads)."""
-    variant_rows = _bounded(
-        sources.experiment_variants.where(F.col("experiment_id") == spec.experiment_id), "experiment_variants"
-    )
+    """Read the reference tables of `sources` for `spec.experiment_id` (bounded reads, one job)."""
+    rows = _bounded_tables({
+        "experiment_variants": (
+            sources.experiment_variants.where(F.col("experiment_id") == spec.experiment_id), MAX_CONFIG_ROWS
+        ),
+        "offer_rules": (sources.offer_rules.where(F.col("experiment_id") == spec.experiment_id), MAX_CONFIG_ROWS),
+        "tier_prices": (sources.tier_prices, MAX_CONFIG_ROWS),
+        "listed_items": (
+            sources.listed_products.where(F.col("listed")).select("item_id").distinct(), MAX_LITERAL_ITEMS
+        ),
+        "support_queues": (sources.support_queues, MAX_CONFIG_ROWS),
+    })
     variants = tuple(
         sorted(
-            (Variant(int(r.variant_id), r.variant_name, r.page, bool(r.is_control)) for r in variant_rows),
+            (
+                Variant(int(r.variant_id), r.variant_name, r.page, bool(r.is_control))
+                for r in rows["experiment_variants"]
+            ),
             key=lambda v: v.variant_id,
         )
     )
     if not variants:
         raise ValueError(f"experiment {spec.experiment_id} has no variants")
     known = {v.variant_id for v in variants}
-    rule_rows = _bounded(sources.offer_rules.where(F.col("experiment_id") == spec.experiment_id), "offer_rules")
     rules = tuple(
         sorted(
             (
@@ -206,7 +231,7 @@ def load_config(sources, spec: ExperimentSpec) -> ExperimentConfig:
                     int(r.rule_id), int(r.variant_id), int(r.priority), r.action, r.offer,
                     Decimal(r.weight), Decimal(r.weight_top_tier), int(r.offer_value), int(r.offer_value_top_tier),
                 )
-                for r in rule_rows
+                for r in rows["offer_rules"]
                 if int(r.variant_id) in known
             ),
             key=lambda r: r.rule_id,
@@ -214,14 +239,13 @@ def load_config(sources, spec: ExperimentSpec) -> ExperimentConfig:
     )
     tiers = tuple(
         sorted(
-            (Tier(r.tier, int(r.base_price), bool(r.top_tier)) for r in _bounded(sources.tier_prices, "tier_prices")),
+            (Tier(r.tier, int(r.base_price), bool(r.top_tier)) for r in rows["tier_prices"]),
             key=lambda t: t.base_price,
         )
     )
-    items_df = sources.listed_products.where(F.col("listed")).select("item_id").distinct()
-    item_rows = items_df.limit(MAX_LITERAL_ITEMS + 1).collect()
+    item_rows = rows["listed_items"]
     listed = None if len(item_rows) > MAX_LITERAL_ITEMS else tuple(sorted(int(r.item_id) for r in item_rows))
-    queue_rows = _bounded(sources.support_queues, "support_queues")
+    queue_rows = rows["support_queues"]
     review = tuple(sorted(r.queue for r in queue_rows if r.queue_group == spec.review_group))
     expert = tuple(sorted(r.queue for r in queue_rows if r.queue_group == spec.expert_group))
     return ExperimentConfig(spec, variants, rules, tiers, listed, review, expert)
