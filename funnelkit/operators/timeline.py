@@ -7,6 +7,8 @@ lookup, so the shared test account costs one row per task and day, not one row p
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -235,3 +237,60 @@ def events_per_user_quantiles(per_user: DataFrame) -> DataFrame:
         F.col("q")[2].cast("bigint").alias("p99"),
         F.col("q")[3].cast("bigint").alias("p999"),
     )
+
+
+def novelty_trend(
+    cohort: DataFrame, first_days: DataFrame, confirm_times: DataFrame, start: dt.date, series_end: dt.date
+) -> DataFrame:
+    """Per variant and day offset since the user's first in-window assignment: users at risk
+    (cohort users whose first assignment day plus the offset is at most `series_end`), users
+    whose first own-page view falls on that offset, users whose first accepting click after it
+    falls on that offset, and that day's confirm rate among users at risk. A treatment whose
+    effect fades shows confirm rates that fall with the offset faster than the control's.
+
+    `first_days` is (unit_id, variant, first_day); `confirm_times` is the output of
+    `time_to_confirm`. Views or clicks before the first assignment day, or after `series_end`,
+    fall on no offset. Users at risk are counted once per user by the last offset they can
+    reach, then summed from the highest offset down, so no user-by-day grid is built."""
+    users = cohort_units(cohort).join(first_days, ["unit_id", "variant"], "inner").select(
+        "unit_id", "variant", "first_day", F.datediff(F.lit(series_end), F.col("first_day")).alias("reach")
+    )
+    reach = users.where(F.col("reach") >= 0).groupBy("variant", F.col("reach").alias("day_offset")).agg(
+        F.count(F.lit(1)).alias("reaching")
+    )
+    timed = confirm_times.join(users, ["unit_id", "variant"], "inner")
+
+    def first_on(column: str, name: str) -> DataFrame:
+        offset = F.datediff(F.to_date(F.col(column)), F.col("first_day"))
+        return (
+            timed.where(F.col(column).isNotNull())
+            .select("variant", offset.alias("day_offset"), "reach")
+            .where((F.col("day_offset") >= 0) & (F.col("day_offset") <= F.col("reach")))
+            .groupBy("variant", "day_offset")
+            .agg(F.count(F.lit(1)).alias(name))
+        )
+
+    horizon = (series_end - start).days
+    grid = users.select("variant").distinct().select(
+        "variant", F.explode(F.sequence(F.lit(0), F.lit(horizon))).alias("day_offset")
+    )
+    downward = Window.partitionBy("variant").orderBy(F.col("day_offset").desc()).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    at_risk = F.coalesce(F.sum("reaching").over(downward), F.lit(0)).cast("bigint")
+    return (
+        grid.join(reach, ["variant", "day_offset"], "left")
+        .join(first_on("first_view_at", "new_viewers"), ["variant", "day_offset"], "left")
+        .join(first_on("first_click_at", "new_confirmers"), ["variant", "day_offset"], "left")
+        .select(
+            "variant",
+            F.col("day_offset").cast("int").alias("day_offset"),
+            at_risk.alias("users_at_risk"),
+            F.coalesce(F.col("new_viewers"), F.lit(0)).cast("bigint").alias("new_viewers"),
+            F.coalesce(F.col("new_confirmers"), F.lit(0)).cast("bigint").alias("new_confirmers"),
+        )
+        .withColumn(
+            "confirm_rate",
+            F.when(F.col("users_at_risk") > 0, F.col("new_confirmers") / F.col("users_at_risk")),
+        )
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.operators import audits, cohort, sessions, timeline
 from funnelkit.operators.activity import resolved_events
+from funnelkit.operators.stats import first_assignment_days
 from funnelkit.plans.context import load_run
 from funnelkit.spec import MAX_CONFIG_ROWS
 
@@ -87,3 +88,16 @@ def page_paths_top(spark: SparkSession, root: str) -> DataFrame:
     resolved = resolved_events(s.click_events, s.staged_events, s.account_keys)
     paths = sessions.page_paths(resolved, run.cfg.spec.session_gap_minutes)
     return audits.top_ranked(paths, "paths", 20).select("page_1", "page_2", "page_3", "paths")
+
+
+def novelty_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Confirm rate by days since first assignment, per variant, up to the end of the daily series."""
+    run = load_run(spark, root)
+    spec = run.cfg.spec
+    return timeline.novelty_trend(
+        _cohort(run),
+        first_assignment_days(run.sources.assignments, run.cfg),
+        _time_to_confirm(run),
+        spec.start_date,
+        spec.series_end,
+    )

@@ -62,3 +62,50 @@ def test_time_to_confirm_quantile_ranks(spark, sf001, duck_sf001):
         assert r.n == len(values)
         for q, value in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             assert _rank_ok(values, value, q, 0.01)
+
+
+def test_novelty_trend_matches_direct_count(spark, sf001, duck_sf001):
+    import datetime as dt
+
+    from funnelkit.operators import funnel_sql
+
+    first = {
+        (u, v): d for u, v, d in duck_sf001.execute(
+            """
+            SELECT a.unit_id, v.variant_name, min(CAST(a.assigned_at AS DATE))
+            FROM assignments a JOIN experiment_variants v ON v.variant_id = a.variant_id AND v.experiment_id = 52113
+            WHERE a.experiment_id = 52113 AND a.assigned_at >= TIMESTAMP '2025-03-03'
+              AND a.assigned_at < TIMESTAMP '2025-03-31'
+            GROUP BY 1, 2
+            """
+        ).fetchall()
+    }
+    pairs = {(u, v) for u, v in duck_sf001.execute(
+        f"SELECT DISTINCT unit_id, variant FROM ({funnel_sql.EXPERIMENT_COHORT_SQL})"
+    ).fetchall()}
+    end = dt.date(2025, 4, 14)
+    horizon = (end - dt.date(2025, 3, 3)).days
+    timed = {(u, v): (fv, fc) for u, v, fv, fc, _ in duck_sf001.execute(sql.TIME_TO_CONFIRM_SQL).fetchall()}
+    want = {}
+    for variant in {v for _, v in pairs}:
+        users = [(u, first[(u, v)]) for u, v in pairs if v == variant and (u, v) in first]
+        for d in range(horizon + 1):
+            at_risk = sum(1 for _, f in users if (end - f).days >= d)
+            viewers = confirmers = 0
+            for u, f in users:
+                fv, fc = timed.get((u, variant), (None, None))
+                if fv is not None and (fv.date() - f).days == d and d <= (end - f).days:
+                    viewers += 1
+                if fc is not None and (fc.date() - f).days == d and d <= (end - f).days:
+                    confirmers += 1
+            want[(variant, d)] = (at_risk, viewers, confirmers, confirmers / at_risk if at_risk else None)
+    got = {
+        (r.variant, r.day_offset): (r.users_at_risk, r.new_viewers, r.new_confirmers, r.confirm_rate)
+        for r in timeline.novelty_trend(spark, sf001).collect()
+    }
+    assert sum(v[2] for v in want.values()) > 0
+    assert got.keys() == want.keys()
+    for key, (a, b, c, rate) in want.items():
+        g = got[key]
+        assert g[:3] == (a, b, c), key
+        assert (g[3] is None and rate is None) or abs(g[3] - rate) < 1e-12
