@@ -3,9 +3,11 @@
 The graph is kept bipartite (user - key) instead of materialising user pairs, so a key shared
 by many users costs one edge per user, never one per pair. Labels are propagated by minimum:
 each round, every key takes the smallest label among its users and every user the smallest label
-among its keys. Labels only decrease and settle at the smallest user id of the component after
-at most its diameter in rounds. Each round's labels are checkpointed to reliable storage so the
-lineage stays one round long.
+among its keys, then jumps to its label's own label (pointer jumping). A label is always a user
+of the same component, labels only decrease, and they settle at the smallest user id of the
+component; the jump lets a long chain of shared keys settle in a number of rounds near the
+logarithm of its length instead of its length. Each round's labels are checkpointed to reliable
+storage so the lineage stays one round long.
 """
 
 from __future__ import annotations
@@ -31,8 +33,12 @@ def propagate_min_labels(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     labels = edges.select("unit_id").distinct().withColumn("label", F.col("unit_id")).checkpoint()
     for _ in range(max_rounds):
         key_min = edges.join(labels, "unit_id", "inner").groupBy("account_key").agg(F.min("label").alias("m"))
-        updated = edges.join(key_min, "account_key", "inner").groupBy("unit_id").agg(F.min("m").alias("label"))
-        updated = updated.checkpoint()
+        hop = edges.join(key_min, "account_key", "inner").groupBy("unit_id").agg(F.min("m").alias("label"))
+        jumped = hop.alias("u").join(hop.alias("l"), F.col("u.label") == F.col("l.unit_id"), "left")
+        updated = jumped.select(
+            F.col("u.unit_id").alias("unit_id"),
+            F.least(F.col("u.label"), F.coalesce(F.col("l.label"), F.col("u.label"))).alias("label"),
+        ).checkpoint()
         changed = (
             updated.alias("n")
             .join(labels.alias("o"), "unit_id", "inner")

@@ -285,3 +285,14 @@ def test_offer_rules_check_clean_and_broken(spark, sf001):
     }
     with pytest.raises(ValueError):
         checks.require_consistent_reference(checks.offer_rules_check(variants, rules, tiers, queues, 52113))
+
+
+def test_shared_key_components_on_long_chain(spark):
+    from funnelkit.operators import graph
+
+    # made-up keys: key i links users i and i + 1, so the chain is one component of 65 users;
+    # user 1000 shares key 500 with nobody and is left out
+    pairs = [(i, i) for i in range(64)] + [(i, i + 1) for i in range(64)] + [(500, 1000)]
+    keys = spark.createDataFrame(pairs, "account_key bigint, unit_id bigint")
+    got = {r.unit_id: (r.component_id, r.size) for r in graph.shared_key_components(keys).collect()}
+    assert got == {u: (0, 65) for u in range(65)}
