@@ -7,6 +7,11 @@ per-bucket summaries ordered per user decide whether a bucket's first rows conti
 of the previous bucket. Page paths are stitched across buckets the same way. The work per task
 is bounded by one user's rows in one bucket, and the stitching windows hold one row per
 non-empty bucket.
+
+Each intermediate that feeds both a per-bucket summary and the rows it is joined back to is
+checkpointed once to the session's reliable checkpoint folder, so the click fact is scanned and
+resolved once per job rather than once per branch, and an executor lost later recomputes from
+the checkpoint instead of from the scan.
 """
 
 from __future__ import annotations
@@ -26,6 +31,11 @@ def _bucket(minutes: int) -> Column:
     return F.floor(since / F.lit(minutes)).cast("bigint")
 
 
+def _materialised(df: DataFrame) -> DataFrame:
+    """`df` written to the reliable checkpoint folder and read back with a one-step lineage."""
+    return df.checkpoint(eager=True)
+
+
 def _after_gap(later: Column, earlier: Column, gap_minutes: int) -> Column:
     """later is strictly more than `gap_minutes` after earlier."""
     return later > earlier + F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
@@ -40,11 +50,13 @@ def assign_sessions(events: DataFrame, gap_minutes: int = 30, bucket_minutes: in
     marked = rows.withColumn("_prev", prev).withColumn(
         "_new", F.col("_prev").isNull() | _after_gap(F.col("event_at"), F.col("_prev"), gap_minutes)
     )
-    marked = marked.withColumn(
-        "_local_start",
-        F.last(F.when(F.col("_new"), F.col("event_at")), ignorenulls=True).over(
-            in_bucket.rowsBetween(Window.unboundedPreceding, 0)
-        ),
+    marked = _materialised(
+        marked.withColumn(
+            "_local_start",
+            F.last(F.when(F.col("_new"), F.col("event_at")), ignorenulls=True).over(
+                in_bucket.rowsBetween(Window.unboundedPreceding, 0)
+            ),
+        )
     )
     buckets = marked.groupBy("unit_id", "b").agg(
         F.min("event_at").alias("_first"),
@@ -85,9 +97,11 @@ def sessionize_clicks(
 def page_paths(resolved: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
     """Counts of every three consecutive steps within sessions. Rows are ordered by event time
     then event id; NULL pages are skipped and consecutive repeats of a page form one step."""
-    sessions = assign_sessions(
-        resolved.select("unit_id", "event_id", "event_at", "page"), gap_minutes, bucket_minutes
-    ).where(F.col("page").isNotNull())
+    sessions = _materialised(
+        assign_sessions(
+            resolved.select("unit_id", "event_id", "event_at", "page"), gap_minutes, bucket_minutes
+        ).where(F.col("page").isNotNull())
+    )
     key = ["unit_id", "session_start"]
     order = ["event_at", "event_id"]
     in_bucket = Window.partitionBy(*key, "b").orderBy(*order)
@@ -107,7 +121,7 @@ def page_paths(resolved: DataFrame, gap_minutes: int = 30, bucket_minutes: int =
     )
 
     # the first two steps of later buckets complete paths that start near a bucket's end
-    ranked = steps.withColumn("_i", F.row_number().over(in_bucket))
+    ranked = _materialised(steps.withColumn("_i", F.row_number().over(in_bucket)))
     heads = ranked.groupBy(*key, "b").agg(
         F.max(F.when(F.col("_i") == 1, F.col("page"))).alias("_s1"),
         F.max(F.when(F.col("_i") == 2, F.col("page"))).alias("_s2"),
