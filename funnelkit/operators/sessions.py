@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelkit.functions import flag
+from funnelkit.operators.lineage import materialised
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -31,11 +32,6 @@ def _bucket(minutes: int) -> Column:
     return F.floor(since / F.lit(minutes)).cast("bigint")
 
 
-def _materialised(df: DataFrame) -> DataFrame:
-    """`df` written to the reliable checkpoint folder and read back with a one-step lineage."""
-    return df.checkpoint(eager=True)
-
-
 def _after_gap(later: Column, earlier: Column, gap_minutes: int) -> Column:
     """later is strictly more than `gap_minutes` after earlier."""
     return later > earlier + F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
@@ -50,7 +46,7 @@ def assign_sessions(events: DataFrame, gap_minutes: int = 30, bucket_minutes: in
     marked = rows.withColumn("_prev", prev).withColumn(
         "_new", F.col("_prev").isNull() | _after_gap(F.col("event_at"), F.col("_prev"), gap_minutes)
     )
-    marked = _materialised(
+    marked = materialised(
         marked.withColumn(
             "_local_start",
             F.last(F.when(F.col("_new"), F.col("event_at")), ignorenulls=True).over(
@@ -97,7 +93,7 @@ def sessionize_clicks(
 def page_paths(resolved: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
     """Counts of every three consecutive steps within sessions. Rows are ordered by event time
     then event id; NULL pages are skipped and consecutive repeats of a page form one step."""
-    sessions = _materialised(
+    sessions = materialised(
         assign_sessions(
             resolved.select("unit_id", "event_id", "event_at", "page"), gap_minutes, bucket_minutes
         ).where(F.col("page").isNotNull())
@@ -121,7 +117,7 @@ def page_paths(resolved: DataFrame, gap_minutes: int = 30, bucket_minutes: int =
     )
 
     # the first two steps of later buckets complete paths that start near a bucket's end
-    ranked = _materialised(steps.withColumn("_i", F.row_number().over(in_bucket)))
+    ranked = materialised(steps.withColumn("_i", F.row_number().over(in_bucket)))
     heads = ranked.groupBy(*key, "b").agg(
         F.max(F.when(F.col("_i") == 1, F.col("page"))).alias("_s1"),
         F.max(F.when(F.col("_i") == 2, F.col("page"))).alias("_s2"),

@@ -21,6 +21,7 @@ from funnelkit.operators.activity import (
     user_keys,
 )
 from funnelkit.operators.cohort import cohort_units
+from funnelkit.operators.lineage import materialised
 from funnelkit.operators.stats import day_grid
 from funnelkit.spec import ExperimentConfig
 
@@ -119,10 +120,15 @@ def time_to_confirm(
 
     Views are reduced to their earliest time per key before the key lookup. Click times cannot
     be reduced before the first view is known, so they are joined on (unit_id, variant); a very
-    active user makes that join skewed, which adaptive execution splits (skew join)."""
-    events = offer_events(click_events, staged_events, cfg).where(F.col("account_key").isNotNull())
+    active user makes that join skewed, which adaptive execution splits (skew join). The offer-page
+    events and the first views each feed two branches, so each is checkpointed once."""
+    events = materialised(
+        offer_events(click_events, staged_events, cfg)
+        .where(F.col("account_key").isNotNull() & (F.col("is_view") | F.col("is_click")))
+        .select("account_key", "variant", "event_at", "is_view", "is_click")
+    )
     keys = user_keys(account_keys)
-    views = (
+    views = materialised(
         events.where(F.col("is_view"))
         .groupBy("account_key", "variant")
         .agg(F.min("event_at").alias("first_view_at"))
@@ -252,8 +258,10 @@ def novelty_trend(
     `time_to_confirm`. Views or clicks before the first assignment day, or after `series_end`,
     fall on no offset. Users at risk are counted once per user by the last offset they can
     reach, then summed from the highest offset down, so no user-by-day grid is built."""
-    users = cohort_units(cohort).join(first_days, ["unit_id", "variant"], "inner").select(
-        "unit_id", "variant", "first_day", F.datediff(F.lit(series_end), F.col("first_day")).alias("reach")
+    users = materialised(
+        cohort_units(cohort).join(first_days, ["unit_id", "variant"], "inner").select(
+            "unit_id", "variant", "first_day", F.datediff(F.lit(series_end), F.col("first_day")).alias("reach")
+        )
     )
     reach = users.where(F.col("reach") >= 0).groupBy("variant", F.col("reach").alias("day_offset")).agg(
         F.count(F.lit(1)).alias("reaching")

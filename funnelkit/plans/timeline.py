@@ -32,6 +32,7 @@ def cumulative_viewers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _time_to_confirm(run) -> DataFrame:
+    ensure_checkpoint_dir(run.spark)
     s = run.sources
     return timeline.time_to_confirm(_cohort(run), s.click_events, s.staged_events, s.account_keys, run.cfg)
 
