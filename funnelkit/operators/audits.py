@@ -272,16 +272,25 @@ def without_heavy_accounts(click_events: DataFrame, share: float) -> DataFrame:
     return click_events.join(F.broadcast(heavy), "account_key", "left_anti")
 
 
+def dimension_cells(cohort: DataFrame, dimensions: tuple[str, ...] = ("tier", "age_segment", "tenure")) -> DataFrame:
+    """Cohort rows per (variant, dimension, level) for several dimensions in one scan: each row
+    is exploded into one (dimension, level) pair per dimension and counted with a single
+    aggregation, instead of one scan and aggregation per dimension."""
+    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("level")) for d in dimensions])
+    return (
+        cohort.select("variant", F.explode(pairs).alias("_cell"))
+        .groupBy("variant", F.col("_cell.dimension").alias("dimension"), F.col("_cell.level").alias("level"))
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+    )
+
+
 def segment_mix(cohort: DataFrame) -> DataFrame:
-    """Share of each variant's cohort rows in each tier, age band and tenure (unrounded)."""
-    cells = None
-    for dim in ("tier", "age_segment", "tenure"):
-        part = cohort.groupBy("variant", F.col(dim).alias("level")).agg(F.count(F.lit(1)).alias("n_rows"))
-        part = part.select("variant", F.lit(dim).alias("dimension"), "level", "n_rows")
-        cells = part if cells is None else cells.unionByName(part)
-    totals = cohort.groupBy("variant").agg(F.count(F.lit(1)).alias("_total"))
-    return cells.join(totals, "variant", "inner").select(
-        "variant", "dimension", "level", "n_rows", (F.col("n_rows") / F.col("_total")).alias("share")
+    """Share of each variant's cohort rows in each tier, age band and tenure (unrounded). Every
+    cohort row falls in exactly one level per dimension, so a variant's rows are the sum of its
+    cells within any one dimension."""
+    per_variant = Window.partitionBy("variant", "dimension")
+    return dimension_cells(cohort).select(
+        "variant", "dimension", "level", "n_rows", (F.col("n_rows") / F.sum("n_rows").over(per_variant)).alias("share")
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from funnelkit.functions import day_of
 from funnelkit.functions.stats import chi_square_p_value, two_sided_p_value
 from funnelkit.operators.activity import qualifying_revenue_lines
+from funnelkit.operators.audits import dimension_cells
 from funnelkit.operators.cohort import in_assignment_window, variant_name
 from funnelkit.spec import ExperimentConfig
 
@@ -143,30 +144,24 @@ def covariate_balance_check(cohort: DataFrame) -> DataFrame:
     """Pearson chi-square independence test of variant against each of tier, age band and tenure
     over observed levels. Uses chi2 = N * sum(O^2 / (row * col)) - N, which needs only the
     observed cells, so no variant-by-level grid is materialised."""
-    out = None
-    for dim in ("tier", "age_segment", "tenure"):
-        cells = cohort.groupBy("variant", F.col(dim).alias("level")).agg(F.count(F.lit(1)).alias("o"))
-        rows = Window.partitionBy("variant")
-        cols = Window.partitionBy("level")
-        scored = cells.select(
-            "variant",
-            "level",
-            "o",
-            F.sum("o").over(rows).alias("r"),
-            F.sum("o").over(cols).alias("c"),
-        )
-        summary = scored.agg(
-            F.sum(F.col("o").cast("double") ** 2 / (F.col("r").cast("double") * F.col("c"))).alias("s"),
-            F.sum("o").cast("double").alias("n"),
-            F.countDistinct("variant").alias("nv"),
-            F.countDistinct("level").alias("nl"),
-        )
-        part = summary.select(
-            F.lit(dim).alias("dimension"),
-            (F.col("n") * F.col("s") - F.col("n")).alias("statistic"),
-            ((F.col("nv") - 1) * (F.col("nl") - 1)).cast("int").alias("degrees_of_freedom"),
-        )
-        out = part if out is None else out.unionByName(part)
+    cells = dimension_cells(cohort, ("tier", "age_segment", "tenure")).withColumnRenamed("n_rows", "o")
+    rows = Window.partitionBy("dimension", "variant")
+    cols = Window.partitionBy("dimension", "level")
+    scored = cells.select(
+        "dimension",
+        "variant",
+        "level",
+        "o",
+        F.sum("o").over(rows).alias("r"),
+        F.sum("o").over(cols).alias("c"),
+    )
+    out = scored.groupBy("dimension").agg(
+        (
+            F.sum("o").cast("double") * F.sum(F.col("o").cast("double") ** 2 / (F.col("r").cast("double") * F.col("c")))
+            - F.sum("o").cast("double")
+        ).alias("statistic"),
+        ((F.countDistinct("variant") - 1) * (F.countDistinct("level") - 1)).cast("int").alias("degrees_of_freedom"),
+    )
     return out.withColumn("p_value", chi_square_p_value(F.col("statistic"), F.col("degrees_of_freedom")))
 
 
