@@ -312,25 +312,28 @@ def contact_key_match(care_contacts: DataFrame, cohort: DataFrame) -> DataFrame:
 def contact_rate_by_queue(funnel: DataFrame, care_contacts: DataFrame, cfg: ExperimentConfig) -> DataFrame:
     """Per variant and each review or expert queue: buyers (distinct cohort users with a
     purchase) who had a qualifying contact leg in that queue, matched by exact decimal text of
-    the user id, and their share of the variant's buyers (NULL when it has none)."""
-    buyers = funnel.where(is_one("purchase_flag")).select("unit_id", "variant").distinct()
+    the user id, and their share of the variant's buyers (NULL when it has none).
+
+    The funnel is read once: it is reduced to one row per (unit_id, variant) with a buyer flag,
+    the contact legs to one row per user with a flag per queue, and one aggregation per variant
+    sums both; the configured queues (a bounded list) become rows at the end."""
+    queues = list(cfg.review_queues + cfg.expert_queues)
+    users = funnel.groupBy("unit_id", "variant").agg(F.max(flag(is_one("purchase_flag"))).alias("buyer"))
     legs = (
         qualifying_contacts(care_contacts, cfg)
         .select(contact_unit_id().alias("unit_id"), "queue")
         .where(F.col("unit_id").isNotNull())
-        .distinct()
-    )
-    reached = (
-        buyers.join(legs, "unit_id", "inner").groupBy("variant", "queue").agg(F.count(F.lit(1)).alias("buyers_with_contact"))
+        .groupBy("unit_id")
+        .agg(*[F.max(flag(F.col("queue") == F.lit(q))).alias(f"_q{i}") for i, q in enumerate(queues)])
     )
-    queues = F.array(*[F.lit(q) for q in cfg.review_queues + cfg.expert_queues])
-    variants = funnel.groupBy("variant").agg(
-        F.countDistinct(F.when(is_one("purchase_flag"), F.col("unit_id"))).alias("buyers")
+    per_variant = users.join(legs, "unit_id", "left").groupBy("variant").agg(
+        F.sum("buyer").alias("buyers"),
+        *[F.sum(F.col("buyer") * F.coalesce(F.col(f"_q{i}"), F.lit(0))).alias(f"_q{i}") for i in range(len(queues))],
     )
-    grid = variants.select("variant", "buyers", F.explode(queues).alias("queue"))
-    return grid.join(reached, ["variant", "queue"], "left").select(
+    cells = F.array(*[F.struct(F.lit(q).alias("queue"), F.col(f"_q{i}").alias("n")) for i, q in enumerate(queues)])
+    return per_variant.select("variant", "buyers", F.explode(cells).alias("_c")).select(
         "variant",
-        "queue",
-        F.coalesce(F.col("buyers_with_contact"), F.lit(0)).cast("bigint").alias("buyers_with_contact"),
-        F.when(F.col("buyers") > 0, F.coalesce(F.col("buyers_with_contact"), F.lit(0)) / F.col("buyers")).alias("rate"),
+        F.col("_c.queue").alias("queue"),
+        F.col("_c.n").cast("bigint").alias("buyers_with_contact"),
+        F.when(F.col("buyers") > 0, F.col("_c.n") / F.col("buyers")).alias("rate"),
     )
