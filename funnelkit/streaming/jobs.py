@@ -5,8 +5,9 @@ Each job runs until the stream has caught up (`availableNow`), and can be stoppe
 again from its checkpoint without counting anything twice:
 
 * per-key state (flags, sums) lives in the streaming aggregation's state store; every micro-batch
-  appends the keys it changed, tagged with the batch id, to a change log. A replayed batch
-  overwrites its own log partition, and the current table is the latest logged row per key;
+  merges the keys it changed into a versioned current table (`CurrentTable`): version `b` is the
+  previous version with the changed keys replaced, so a replayed batch rebuilds the same version
+  and each trigger costs one pass over the keys;
 * small results (hourly page views, revenue per variant) use complete output mode and replace
   the published table each trigger.
 
@@ -33,7 +34,7 @@ from funnelkit.operators.activity import (
 )
 from funnelkit.operators.cohort import cohort_units, experiment_cohort
 from funnelkit.plans.context import checkpoint_root, dataset_dir, load_run
-from funnelkit.plans.storage import exists, write_partitions
+from funnelkit.plans.storage import committed_versions, exists, latest_version, remove_path, version_path
 from funnelkit.sources import schema_of, table_path
 
 
@@ -58,23 +59,42 @@ def _run_until_caught_up(writer) -> None:
     query.awaitTermination()
 
 
-def append_changes(log_dir: str):
-    """foreachBatch sink: write the batch's changed keys into the log under its batch id."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_partitions(batch.withColumn("batch_id", F.lit(batch_id)), log_dir, ["batch_id"])
-
-    return write
-
-
-def latest_per_key(spark: SparkSession, log_dir: str, keys: list[str], schema: str) -> DataFrame:
-    """Current table from a change log: per key, the row of the highest batch id."""
-    if not exists(spark, log_dir):
-        return spark.createDataFrame([], schema)
-    log = spark.read.parquet(log_dir)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+class CurrentTable:
+    """A per-key table kept current by a foreachBatch sink.
+
+    Micro-batch `b` writes version `b`: the newest committed version before `b` with the batch's
+    changed keys replaced by their new rows. A replayed batch rebuilds the same version from the
+    same predecessor, so a restart neither loses nor doubles a change, and each trigger costs one
+    pass over the keys rather than a re-read of every change ever made. Versions this object
+    superseded in the same run are removed once a newer one has committed."""
+
+    def __init__(self, spark: SparkSession, table_dir: str, keys: list[str]):
+        self.spark, self.table_dir, self.keys = spark, table_dir, keys
+        self._written: list[int] = []
+
+    def _previous(self, before: int) -> DataFrame | None:
+        versions = [v for v in committed_versions(self.spark, self.table_dir) if v < before]
+        return self.spark.read.parquet(version_path(self.table_dir, versions[-1])) if versions else None
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        previous = self._previous(batch_id)
+        batch = batch.persist()
+        current = batch
+        if previous is not None:
+            kept = previous.join(batch.select(*self.keys), self.keys, "left_anti")
+            current = kept.unionByName(batch.select(*previous.columns))
+        current.write.mode("overwrite").parquet(version_path(self.table_dir, batch_id))
+        batch.unpersist()
+        for old in self._written:
+            if old < batch_id:
+                remove_path(self.spark, version_path(self.table_dir, old))
+        self._written = [batch_id]
+
+    def read(self, schema: str) -> DataFrame:
+        latest = latest_version(self.spark, self.table_dir)
+        if latest is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(version_path(self.table_dir, latest))
 
 
 def _schema_of(df: DataFrame, columns: list[str]) -> str:
@@ -96,14 +116,14 @@ def streaming_funnel_flags(spark: SparkSession, root: str) -> DataFrame:
     state = resolved.groupBy("unit_id").agg(
         *[F.max(c).alias(name) for name, c in offer_flag_columns(cfg).items() if name in flags]
     )
-    log_dir = dataset_dir(spark, root, "streaming_funnel_flags_log")
+    table = CurrentTable(spark, dataset_dir(spark, root, "streaming_funnel_flags"), ["unit_id"])
     _run_until_caught_up(
         state.writeStream.outputMode("update")
         .option("checkpointLocation", _checkpoint(spark, root, "funnel_flags"))
-        .foreachBatch(append_changes(log_dir))
+        .foreachBatch(table.merge)
     )
     schema = "unit_id bigint, " + ", ".join(f"{c} int" for c in flags)
-    return latest_per_key(spark, log_dir, ["unit_id"], schema).select("unit_id", *flags)
+    return table.read(schema).select("unit_id", *flags)
 
 
 def _activity_stream(spark: SparkSession, root: str, run) -> DataFrame:
@@ -160,7 +180,8 @@ def streaming_funnel_report(spark: SparkSession, root: str) -> DataFrame:
     """The flagship report kept current while clicks, sales lines and contact legs stream in.
 
     The three facts form one stream of per-user partial summaries, aggregated per user in the
-    state store (flags by MAX, revenue by SUM). Each trigger logs the users it changed, then
+    state store (flags by MAX, revenue by SUM). Each trigger merges the users it changed into the
+    current per-user table, then
     recomputes the report from the static cohort and the latest per-user state and publishes
     it in full."""
     run = load_run(spark, root)
@@ -174,14 +195,14 @@ def streaming_funnel_report(spark: SparkSession, root: str) -> DataFrame:
         F.max("contact_nonreview").alias("contact_nonreview"),
         F.max("has_contact").alias("has_contact"),
     )
-    log_dir = dataset_dir(spark, root, "streaming_activity_log")
+    table = CurrentTable(spark, dataset_dir(spark, root, "streaming_activity"), ["unit_id"])
     report_dir = dataset_dir(spark, root, "streaming_funnel_report")
     cohort = experiment_cohort(run.sources.assignments, run.sources.account_master, cfg)
     columns = ["unit_id", *flag_names, "total_revenue", "has_revenue", "contact_review", "contact_nonreview", "has_contact"]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        append_changes(log_dir)(batch, batch_id)
-        current = latest_per_key(spark, log_dir, ["unit_id"], _schema_of(batch, columns))
+        table.merge(batch.select(*columns), batch_id)
+        current = table.read(_schema_of(batch, columns))
         rows = funnel.derive_funnel(funnel.attach_activity(cohort, _activity_from_state(current, cfg), cfg), cfg)
         report.funnel_report(rows).write.mode("overwrite").parquet(report_dir)
 
@@ -191,7 +212,7 @@ def streaming_funnel_report(spark: SparkSession, root: str) -> DataFrame:
         .foreachBatch(publish)
     )
     if not exists(spark, report_dir):
-        current = latest_per_key(spark, log_dir, ["unit_id"], _schema_of(state, columns))
+        current = table.read(_schema_of(state, columns))
         rows = funnel.derive_funnel(funnel.attach_activity(cohort, _activity_from_state(current, cfg), cfg), cfg)
         return report.funnel_report(rows)
     return spark.read.parquet(report_dir).orderBy(*report.REPORT_ORDER)
@@ -257,13 +278,11 @@ def streaming_contact_flags(spark: SparkSession, root: str) -> DataFrame:
         F.max(F.when(F.col("queue").isin(list(cfg.review_queues)), 1).otherwise(0)).alias("contact_review"),
         F.max(F.when(F.col("queue").isin(list(cfg.expert_queues)), 1).otherwise(0)).alias("contact_nonreview"),
     )
-    log_dir = dataset_dir(spark, root, "streaming_contact_flags_log")
+    table = CurrentTable(spark, dataset_dir(spark, root, "streaming_contact_flags"), ["unit_id"])
     _run_until_caught_up(
         state.writeStream.outputMode("update")
         .option("checkpointLocation", _checkpoint(spark, root, "contact_flags"))
-        .foreachBatch(append_changes(log_dir))
-    )
-    return latest_per_key(
-        spark, log_dir, ["unit_id"], "unit_id string, contact_review int, contact_nonreview int"
+        .foreachBatch(table.merge)
     )
+    return table.read("unit_id string, contact_review int, contact_nonreview int")
 

@@ -26,3 +26,27 @@ def test_stream_matches_batch_definition_after_restart(name, spark, sf001, duck_
     assert_same_rows(first, expected)
     restarted = spark_rows(job(spark, sf001))
     assert_same_rows(restarted, expected)
+
+
+@pytest.fixture(scope="module")
+def split_inputs(spark, sf001, tmp_path_factory):
+    """The sf0.01 tables with the click, sales and contact facts split into 150 files each, so
+    a stream reading at most 100 files per trigger needs more than one micro-batch."""
+    import os
+
+    root = str(tmp_path_factory.mktemp("split-inputs"))
+    for name in os.listdir(sf001):
+        if not name.endswith(".parquet"):
+            continue
+        target = os.path.join(root, name)
+        if name in ("click_events.parquet", "care_contacts.parquet", "revenue_lines.parquet"):
+            spark.read.parquet(os.path.join(sf001, name)).repartition(150).write.parquet(target)
+        else:
+            os.symlink(os.path.join(sf001, name), target)
+    return root
+
+
+@pytest.mark.parametrize("name", ["streaming_funnel_flags", "streaming_contact_flags", "streaming_funnel_report"])
+def test_stream_over_several_batches_matches_batch_definition(name, spark, split_inputs, duck_sf001):
+    job, query = CASES[name]
+    assert_same_rows(spark_rows(job(spark, split_inputs)), duck_rows(duck_sf001, query))
