@@ -302,3 +302,41 @@ def novelty_trend(
             F.when(F.col("users_at_risk") > 0, F.col("new_confirmers") / F.col("users_at_risk")),
         )
     )
+
+
+def confirm_to_purchase_lag(confirm_times: DataFrame, qualifying_lines: DataFrame) -> DataFrame:
+    """Per variant and lag in days: confirmed cohort users whose first qualifying sale with a
+    positive amount on or after the day of their first accepting click came that many days
+    later, the running count of such buyers, the variant's confirmers, and the running share of
+    confirmers who have bought by that lag. Sizes the window a funnel should credit sales to.
+
+    `confirm_times` is the output of `time_to_confirm`; `qualifying_lines` the sales lines that
+    count as upsell revenue. Sales are reduced to distinct (user, day) pairs before the join, so a
+    user with many lines costs one row per sale day."""
+    confirmed = confirm_times.where(F.col("first_click_at").isNotNull()).select(
+        "unit_id", "variant", F.to_date("first_click_at").alias("click_day")
+    )
+    sale_days = (
+        qualifying_lines.where(F.col("unit_id").isNotNull() & (F.col("amount") > 0))
+        .select("unit_id", "sale_date")
+        .distinct()
+    )
+    lags = (
+        confirmed.join(sale_days, "unit_id", "inner")
+        .where(F.col("sale_date") >= F.col("click_day"))
+        .groupBy("unit_id", "variant", "click_day")
+        .agg(F.min("sale_date").alias("first_sale"))
+        .select("variant", F.datediff(F.col("first_sale"), F.col("click_day")).alias("lag_days"))
+        .groupBy("variant", "lag_days")
+        .agg(F.count(F.lit(1)).alias("buyers"))
+    )
+    confirmers = confirmed.groupBy("variant").agg(F.count(F.lit(1)).alias("confirmers"))
+    running = Window.partitionBy("variant").orderBy("lag_days").rowsBetween(Window.unboundedPreceding, 0)
+    return lags.join(confirmers, "variant", "inner").select(
+        "variant",
+        F.col("lag_days").cast("int").alias("lag_days"),
+        "buyers",
+        F.sum("buyers").over(running).alias("cumulative_buyers"),
+        "confirmers",
+        (F.sum("buyers").over(running) / F.col("confirmers")).alias("cumulative_share"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.operators import audits, cohort, sessions, timeline
-from funnelkit.operators.activity import resolved_events
+from funnelkit.operators.activity import qualifying_revenue_lines, resolved_events
 from funnelkit.operators.stats import first_assignment_days
 from funnelkit.plans.context import ensure_checkpoint_dir, load_run
 from funnelkit.spec import MAX_CONFIG_ROWS
@@ -104,3 +104,11 @@ def novelty_trend(spark: SparkSession, root: str) -> DataFrame:
         spec.start_date,
         spec.series_end,
     )
+
+
+def confirm_to_purchase_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Days from first accepting click to first qualifying sale, per variant."""
+    run = load_run(spark, root)
+    s = run.sources
+    lines = qualifying_revenue_lines(s.revenue_lines, s.listed_products, run.cfg)
+    return timeline.confirm_to_purchase_lag(_time_to_confirm(run), lines)

@@ -109,3 +109,34 @@ def test_novelty_trend_matches_direct_count(spark, sf001, duck_sf001):
         g = got[key]
         assert g[:3] == (a, b, c), key
         assert (g[3] is None and rate is None) or abs(g[3] - rate) < 1e-12
+
+
+def test_confirm_to_purchase_lag_matches_direct_count(spark, sf001, duck_sf001):
+    timed = duck_sf001.execute(sql.TIME_TO_CONFIRM_SQL).fetchall()
+    sales: dict[int, set] = {}
+    for unit, day in duck_sf001.execute(
+        """
+        SELECT unit_id, sale_date FROM revenue_lines
+        WHERE fiscal_year = 2025 AND sale_date >= DATE '2025-03-03' AND unit_id IS NOT NULL AND amount > 0
+          AND (promo IS NULL OR promo NOT IN ('under25_deal', 'switch_bonus'))
+          AND item_id IN (SELECT item_id FROM listed_products WHERE listed)
+        """
+    ).fetchall():
+        sales.setdefault(unit, set()).add(day)
+    confirmers: dict[str, int] = {}
+    lags: dict[tuple[str, int], int] = {}
+    for unit, variant, _, first_click, _ in timed:
+        if first_click is None:
+            continue
+        confirmers[variant] = confirmers.get(variant, 0) + 1
+        later = [d for d in sales.get(unit, ()) if d >= first_click.date()]
+        if later:
+            key = (variant, (min(later) - first_click.date()).days)
+            lags[key] = lags.get(key, 0) + 1
+    assert lags
+    got = {(r.variant, r.lag_days): r for r in timeline.confirm_to_purchase_lag(spark, sf001).collect()}
+    assert set(got) == set(lags)
+    for (variant, lag), r in got.items():
+        running = sum(n for (v, d), n in lags.items() if v == variant and d <= lag)
+        assert (r.buyers, r.cumulative_buyers, r.confirmers) == (lags[(variant, lag)], running, confirmers[variant])
+        assert math.isclose(r.cumulative_share, running / confirmers[variant])
