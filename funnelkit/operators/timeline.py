@@ -22,7 +22,6 @@ from funnelkit.operators.activity import (
 )
 from funnelkit.operators.cohort import cohort_units
 from funnelkit.operators.lineage import materialised
-from funnelkit.operators.stats import day_grid
 from funnelkit.spec import ExperimentConfig
 
 QUANTILE_ACCURACY = 10_000  # rank error of percentile_approx is at most n / accuracy
@@ -86,28 +85,28 @@ def daily_funnel_trend(cohort: DataFrame, daily: DataFrame) -> DataFrame:
 def cumulative_viewers(cohort: DataFrame, daily: DataFrame, cfg: ExperimentConfig) -> DataFrame:
     """Per variant and each day of the reporting span: cohort users whose first own-page view
     is on or before the day, and their share of the variant's distinct cohort users. Qualifying
-    views start on the start date, so the running count over the span is complete."""
-    units = cohort_units(cohort)
-    first_views = (
-        daily.where(F.col("viewed") == 1)
-        .join(units, ["unit_id", "variant"], "inner")
-        .groupBy("unit_id", "variant")
-        .agg(F.min("day").alias("day"))
-        .groupBy("variant", "day")
-        .agg(F.count(F.lit(1)).alias("new_viewers"))
+    views start on the start date, so the running count over the span is complete.
+
+    The cohort is read once: users are counted per (variant, first-view day, NULL for never),
+    and each count is spread over every day of the span, adding to the day's reach only from its
+    first-view day on and to the variant's size always. That is at most days x days rows per
+    variant, bounded by the calendar, not by the data."""
+    spec = cfg.spec
+    first_view = (
+        daily.where(F.col("viewed") == 1).groupBy("unit_id", "variant").agg(F.min("day").alias("first_day"))
+    )
+    counts = (
+        cohort_units(cohort)
+        .join(first_view, ["unit_id", "variant"], "left")
+        .groupBy("variant", "first_day")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    sizes = units.groupBy("variant").agg(F.count(F.lit(1)).alias("users"))
-    running = Window.partitionBy("variant").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    grid = day_grid(sizes.select("variant"), cfg.spec.start_date, cfg.spec.series_end)
+    days = F.sequence(F.lit(spec.start_date), F.lit(spec.series_end), F.expr("INTERVAL 1 DAY"))
+    spread = counts.select("variant", "first_day", "n", F.explode(days).alias("day"))
+    reached_by = F.when(F.col("first_day") <= F.col("day"), F.col("n")).otherwise(F.lit(0))
     return (
-        grid.join(first_views, ["variant", "day"], "left")
-        .join(sizes, "variant", "inner")
-        .select(
-            "variant",
-            "day",
-            F.coalesce(F.sum("new_viewers").over(running), F.lit(0)).cast("bigint").alias("reached"),
-            "users",
-        )
+        spread.groupBy("variant", "day")
+        .agg(F.sum(reached_by).cast("bigint").alias("reached"), F.sum("n").alias("users"))
         .select("variant", "day", "reached", (F.col("reached") / F.col("users")).alias("share"))
     )
 
