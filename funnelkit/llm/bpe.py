@@ -3,23 +3,27 @@
 from __future__ import annotations
 
 import hashlib
+import heapq
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
+from funnelkit.llm.text_arrays import small_batches
+
 # How byte-level vocabularies cut text into words before merging.
 WORD_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-NO_RANK = 1 << 60
-LONG_WORD = 512
+NO_RANK = (1 << 31) - 1
+SHORT_WORD = 128
 CACHED_WORDS = 1 << 18
 
 
@@ -36,7 +40,7 @@ def _byte_letters() -> dict[str, int]:
 class Codec(dict):
     """Encodes words by merge rank and decodes ids; as a dict it maps words to their ids.
 
-    The dict keeps at most CACHED_WORDS words and starts again when it is full.
+    The dict starts again with the next batch once it holds more than CACHED_WORDS words.
     """
 
     def __init__(self, vocabulary: str):
@@ -49,47 +53,84 @@ class Codec(dict):
         self.ids = {raw[token]: i for token, i in ids.items()}
         merges = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
         self.ranks = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(merges)}
+        pairs = sorted((a << 32 | b, rank) for (a, b), (rank, _) in self.ranks.items())
+        self.pair_keys, self.pair_ranks = np.array(pairs, np.int64).T.copy()
+        self.merged_ids = np.array([merged for _, merged in self.ranks.values()], np.int32)
+        self.byte_ids = np.array([self.ids[bytes([b])] for b in range(256)], np.int32)
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.token_bytes |= {i: content.encode() for content, i in self.special.items()}
         self.words = regex.compile(WORD_PATTERN)
         longest_first = sorted(self.special, key=len, reverse=True)
-        self.specials = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if self.special else None
+        self.specials = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")")
+        self.clear()
+
+    def clear(self) -> None:
+        """Forgets all words but the special tokens."""
+        super().clear()
+        self.update((content, (i,)) for content, i in self.special.items())
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        raw = word.encode()
-        ids = self._merge_long(raw) if len(raw) > LONG_WORD else self._merge(raw)
-        if len(word) <= LONG_WORD:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def _merge(self, raw: bytes) -> tuple[int, ...]:
-        """Merges the lowest-ranked neighbours, leftmost first, until none can be merged."""
-        parts = [self.ids[raw[i : i + 1]] for i in range(len(raw))]
-        none = (NO_RANK, -1)
-        pairs = [self.ranks.get(pair, none) for pair in zip(parts, parts[1:])]
-        while pairs:
-            best = min(pairs)
-            if best is none or best[0] == NO_RANK:
-                break
-            at = pairs.index(best)
-            parts[at : at + 2] = [best[1]]
-            del pairs[at]
-            if at < len(pairs):
-                pairs[at] = self.ranks.get((parts[at], parts[at + 1]), none)
-            if at:
-                pairs[at - 1] = self.ranks.get((parts[at - 1], parts[at]), none)
-        return tuple(parts)
+        self.learn([word])
+        return self[word]
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Merges words and keeps their ids, words of like length together."""
+        by_width: dict[int, list[str]] = {}
+        for word in words:
+            by_width.setdefault(max(len(word.encode()) - 1, 7).bit_length(), []).append(word)
+        for width, alike in by_width.items():
+            if 1 << width > SHORT_WORD:
+                self.update((word, self._merge_long(word.encode())) for word in alike)
+            else:
+                self.update(zip(alike, self._merge_short([word.encode() for word in alike], 1 << width)))
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Merge ranks of pairs of ids, NO_RANK where they don't merge or a part is missing (-1)."""
+        pairs = left.astype(np.int64) << 32 | right
+        at = np.minimum(np.searchsorted(self.pair_keys, pairs), len(self.pair_keys) - 1)
+        return np.where((self.pair_keys[at] == pairs) & (right >= 0), self.pair_ranks[at], NO_RANK)
+
+    def _merge_short(self, words: list[bytes], width: int) -> list[tuple[int, ...]]:
+        """Merges many words at once: a row each of parts and of the ranks between neighbours.
+
+        Each pass finds every word's lowest rank (leftmost first), deletes the boundary there and
+        refreshes the ranks beside it, until no word has a pair left.
+        """
+        raw = np.array(words, f"S{width}").view(np.uint8).reshape(len(words), width)
+        used = np.array([len(word) for word in words])
+        parts = np.where(np.arange(width) < used[:, None], self.byte_ids[raw], -1).astype(np.int32)
+        parts = np.hstack([parts, np.full((len(words), 1), -1, np.int32)])
+        ranks = self._rank(parts[:, :-1], parts[:, 1:]).astype(np.int32)
+        done, rows = np.empty_like(parts), np.arange(len(words))
+        columns = np.arange(width + 1)
+        while len(rows):
+            at = ranks.argmin(1)
+            best = ranks[np.arange(len(rows)), at]
+            if (over := best == NO_RANK).any():
+                done[rows[over]] = parts[over]
+                rows, parts, ranks, at, best = (x[~over] for x in (rows, parts, ranks, at, best))
+            each = np.arange(len(rows))
+            parts[each, at] = self.merged_ids[best]
+            parts = np.take_along_axis(parts, np.minimum(columns + (columns > at[:, None]), width), 1)
+            parts[:, -1] = -1
+            ranks = np.take_along_axis(ranks, np.minimum(columns[:-1] + (columns[:-1] >= at[:, None]), width - 1), 1)
+            ranks[:, -1] = NO_RANK
+            ranks[each, at] = self._rank(parts[each, at], parts[each, at + 1])
+            before = np.maximum(at - 1, 0)
+            ranks[each, before] = self._rank(parts[each, before], parts[each, before + 1])
+        counts = (done >= 0).sum(1).tolist()
+        return [tuple(row[:n]) for row, n in zip(done.tolist(), counts)]
 
     def _merge_long(self, raw: bytes) -> tuple[int, ...]:
         """The same merges for words too long to scan each time: a heap of pairs over linked parts."""
-        import heapq
-
         n = len(raw)
         parts = [self.ids[raw[i : i + 1]] for i in range(n)]
         left, right = list(range(-1, n - 1)), list(range(1, n + 1))
-        heap = [(found[0], i, found[1], parts[i], parts[i + 1]) for i in range(n - 1) if (found := self.ranks.get((parts[i], parts[i + 1])))]
+        heap = [
+            (found[0], i, found[1], parts[i], parts[i + 1])
+            for i in range(n - 1)
+            if (found := self.ranks.get((parts[i], parts[i + 1])))
+        ]
         heapq.heapify(heap)
         while heap:
             _, i, merged, a, b = heapq.heappop(heap)
@@ -104,16 +145,20 @@ class Codec(dict):
                     heapq.heappush(heap, (found[0], at, found[1], parts[at], parts[after]))
         return tuple(part for part in parts if part >= 0)
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of a text; the strings of special tokens become those tokens."""
-        pieces = self.specials.split(text) if self.specials and any(s in text for s in self.special) else [text]
-        out: list[int] = []
-        for i, piece in enumerate(pieces):
-            if i % 2:
-                out.append(self.special[piece])
-            else:
-                out.extend(chain.from_iterable(map(self.__getitem__, self.words.findall(piece))))
-        return out
+    def encode_batch(self, texts: list[str]) -> Iterator[list[int]]:
+        """Ids of each text; the strings of special tokens become those tokens."""
+        cut = [self._words(text) for text in texts]
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        self.learn({*chain.from_iterable(cut)}.difference(self))
+        for words in cut:
+            yield [*chain.from_iterable(map(self.__getitem__, words))]
+
+    def _words(self, text: str) -> list[str]:
+        if not any(special in text for special in self.special):
+            return self.words.findall(text)
+        pieces = enumerate(self.specials.split(text))
+        return [word for i, piece in pieces for word in ([piece] if i % 2 else self.words.findall(piece))]
 
     def decode(self, ids: list[int]) -> str:
         """Text of ids; byte sequences that aren't UTF-8 become replacement characters."""
@@ -146,10 +191,9 @@ def encode_and_decode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(name)
         digits = {i: str(i) for i in codec.token_bytes}
-        for batch in batches:
+        for batch in small_batches(batches):
             counts, encoded, decoded = [], [], []
-            for text in batch["text"]:
-                ids = codec.encode(text.as_py() or "")
+            for ids in codec.encode_batch(batch["text"].to_pylist()):
                 counts.append(len(ids))
                 encoded.append(hashlib.sha256(",".join(map(digits.__getitem__, ids)).encode()).hexdigest())
                 decoded.append(hashlib.sha256(codec.decode(ids).encode()).hexdigest())
@@ -165,8 +209,8 @@ def encode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(name)
-        for batch in batches:
-            ids = [codec.encode(text.as_py() or "") for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+        for batch in small_batches(batches):
+            ids = pa.array(codec.encode_batch(batch["text"].to_pylist()), pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], ids], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
