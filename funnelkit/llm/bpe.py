@@ -179,12 +179,12 @@ def share_vocabulary(docs: DataFrame, vocabulary_path: str) -> str:
 
 
 def encode_and_decode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
-    """Encodes each whole text, decodes the ids again and returns digests of both.
+    """Encodes each whole text and decodes the ids again, as a check that nothing was lost.
 
-    Returns doc_id, n_tokens, ids_sha256 (of the decimal ids joined by commas) and decoded_sha256 (of
-    the decoded text in UTF-8). Null texts count as empty and have no tokens. Each row is encoded by
-    itself, so repeated rows give equal results and an empty table gives none; other columns are
-    ignored.
+    Returns doc_id, n_tokens, ids_sha256 (of the decimal ids joined by commas), decoded_sha256 (of the
+    decoded text in UTF-8) and the ids themselves. Null texts count as empty and have no tokens. Each
+    row is encoded by itself, so repeated rows give equal results and an empty table gives none;
+    other columns are ignored.
     """
     name = share_vocabulary(docs, vocabulary_path)
 
@@ -192,25 +192,17 @@ def encode_and_decode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
         codec = codec_of(name)
         digits = {i: str(i) for i in codec.token_bytes}
         for batch in small_batches(batches):
-            counts, encoded, decoded = [], [], []
-            for ids in codec.encode_batch(batch["text"].to_pylist()):
-                counts.append(len(ids))
-                encoded.append(hashlib.sha256(",".join(map(digits.__getitem__, ids)).encode()).hexdigest())
-                decoded.append(hashlib.sha256(codec.decode(ids).encode()).hexdigest())
-            columns = [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(encoded, pa.string()), pa.array(decoded, pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
-
-
-def encode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
-    """doc_id and the token ids of each whole text as an array; null and empty texts have none."""
-    name = share_vocabulary(docs, vocabulary_path)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = codec_of(name)
-        for batch in small_batches(batches):
-            ids = pa.array(codec.encode_batch(batch["text"].to_pylist()), pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], ids], ["doc_id", "ids"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
+            ids = [*codec.encode_batch(batch["text"].to_pylist())]
+            encoded = [hashlib.sha256(",".join(map(digits.__getitem__, i)).encode()).hexdigest() for i in ids]
+            decoded = [hashlib.sha256(codec.decode(i).encode()).hexdigest() for i in ids]
+            columns = [
+                batch["doc_id"],
+                pa.array([len(i) for i in ids], pa.int64()),
+                pa.array(encoded, pa.string()),
+                pa.array(decoded, pa.string()),
+                pa.array(ids, pa.list_(pa.int32())),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"])
+
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, ids array<int>"
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
