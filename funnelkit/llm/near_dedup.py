@@ -145,42 +145,65 @@ def _ordered(a: str, b: str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
-def _left_over(crowded: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
-    """Candidate pairs across components in buckets that the hubs didn't join into one.
-
-    Members are dealt into blocks of about BLOCK, and each two blocks of a bucket are compared inside
-    one task, which returns only pairs that could link: neither the sketches nor the shingles found in
-    no other candidate rule them out.
+def _shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of each set on the left with each on the right."""
+    flat = [np.concatenate(sets) for sets in (left, right)]
+    owners = [np.repeat(np.arange(len(sets)), [len(s) for s in sets]) for sets in (left, right)]
+    common = np.intersect1d(*flat)
+    counts = np.zeros((len(left), len(right)), np.float32)
+    for columns in np.array_split(common, len(common) // 4096 + 1):
+        sides = []
+        for sets, values, owner in zip((left, right), flat, owners):
+            at = np.minimum(np.searchsorted(columns, values), max(len(columns) - 1, 0))
+            has = columns[at] == values if len(columns) else np.zeros(len(values), bool)
+            side = np.zeros((len(sets), len(columns)), np.float32)
+            side[owner[has], at[has]] = 1
+            sides.append(side)
+        counts += sides[0] @ sides[1].T
+    return counts.astype(np.int64)
+
+
+def _left_over(crowded: DataFrame, full: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
+    """Links between components that still share a bucket after the comparison with hubs.
+
+    Members of all buckets with one first hub form a group, so that a family of near-copies is one
+    group and not one for each band. Groups are dealt into blocks of about BLOCK members, and each two
+    blocks are compared on the full sets inside one task. It returns one link for a member and each
+    component that it links to, which is all that components need.
     """
     named = crowded.join(labels, F.col("set_key") == F.col("vertex"), "left")
     named = named.withColumn("component", F.coalesce("component", "set_key")).drop("vertex")
-    mixed_buckets = named.groupBy("bucket").agg(F.min("component").alias("_a"), F.max("component").alias("_b"))
-    named = named.join(mixed_buckets.where("_a <> _b").select("bucket"), "bucket")
+    split = named.groupBy("bucket").agg(F.min("component").alias("_a"), F.max("component").alias("_b"))
+    split = split.where("_a <> _b").select("bucket")
+    grouped = named.join(split, "bucket").select("hub", "set_key", "component").distinct()
+    sizes = grouped.groupBy("hub").agg(F.count(F.lit(1)).alias("members"))
+    grouped = grouped.join(sizes, "hub").join(full.select("set_key", "shingles"), "set_key")
     block = F.pmod(F.xxhash64("set_key"), F.ceil(F.col("members") / BLOCK)).alias("block")
-    member = F.struct("set_key", "component", "sketch", "n_shingles", "n_own")
-    blocks = named.groupBy("bucket", block).agg(F.collect_list(member).alias("rows")).checkpoint()
-    others = blocks.select("bucket", F.col("block").alias("other"), F.col("rows").alias("others"))
-    pairs = blocks.join(others, "bucket").where("block <= other").select("rows", "others")
+    member = F.struct("set_key", "component", "shingles")
+    blocks = grouped.groupBy("hub", block).agg(F.collect_list(member).alias("rows")).checkpoint()
+    others = blocks.select("hub", F.col("block").alias("other"), F.col("rows").alias("others"))
+    pairs = blocks.join(others, "hub").where("block <= other").select("rows", "others")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                left, right = (pd.DataFrame(batch[c][i].as_py()) for c in ("rows", "others"))
-                sb = np.frombuffer(b"".join(right["sketch"]), np.uint16).reshape(-1, REGISTERS)
-                nb, ob = right["n_shingles"].to_numpy(), right["n_own"].to_numpy()
-                found: tuple[list, list] = ([], [])
-                for key, component, sketch, n, own in left.itertuples(index=False):
-                    most = np.minimum(n - own, nb - ob)
-                    able = (right["component"] != component).to_numpy()
-                    able &= 100 * most >= round(100 * similarity) * (n + nb - most)
-                    at = np.flatnonzero(able)
-                    mine = np.broadcast_to(np.frombuffer(sketch, np.uint16), (len(at), REGISTERS))
-                    at = at[_may_link(*estimate(mine, sb[at], np.full(len(at), n), nb[at]), similarity)]
-                    found[0].extend([key] * len(at))
-                    found[1].extend(right["set_key"].iloc[at])
-                yield pa.RecordBatch.from_arrays([pa.array(f, pa.binary()) for f in found], ["x", "y"])
-
-    return pairs.mapInArrow(run, "x binary, y binary").select(*_ordered("x", "y")).distinct()
+        for batch in (single for many in batches for single in (many.slice(i, 1) for i in range(many.num_rows))):
+            keys, parts, sets = [], [], []
+            for column in ("rows", "others"):
+                rows = batch[column].flatten()
+                keys.append(rows.field("set_key").to_pylist())
+                parts.append(rows.field("component").to_pylist())
+                sets.append([s.values.to_numpy() for s in rows.field("shingles")])
+            names = {part: i for i, part in enumerate({*parts[0], *parts[1]})}
+            codes = [np.array([names[part] for part in side]) for side in parts]
+            shared = _shared_counts(*sets)
+            sizes = [np.array([len(s) for s in side]) for side in sets]
+            united = sizes[0][:, None] + sizes[1] - shared
+            linked = (codes[0][:, None] != codes[1]) & (100 * shared >= round(100 * similarity) * united)
+            x, y = np.nonzero(linked)
+            _, one = np.unique(x * len(names) + codes[1][y], return_index=True)
+            found = [[side[i] for i in at[one]] for side, at in zip(keys, (x, y))]
+            yield pa.RecordBatch.from_arrays([pa.array(f, pa.binary()) for f in found], ["a", "b"])
+
+    return pairs.mapInArrow(run, "a binary, b binary")
 
 
 def find_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -212,14 +235,14 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.
     members = members.join(own, "set_key", "left").withColumn("n_own", F.coalesce("n_own", F.lit(0)))
 
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy("n_own", "set_key"))
-    hubs = members.withColumn("_rank", rank).where(F.col("_rank") <= HUBS).select("bucket", F.col("set_key").alias("hub"))
+    hubs = members.withColumn("_rank", rank).where(F.col("_rank") <= HUBS)
+    hubs = hubs.select("bucket", F.col("set_key").alias("hub"), "_rank").checkpoint()
     pairs = members.join(hubs, "bucket").where("set_key <> hub").select(*_ordered("set_key", "hub")).distinct()
     links = _confirmed(pairs, full, similarity).checkpoint()
     labels = connected_components(links)
 
-    sized = full.select("set_key", "sketch", F.size("shingles").cast("long").alias("n_shingles"))
-    rest = _left_over(members.where(F.col("members") > HUBS + 1).join(sized, "set_key"), labels, similarity)
-    more = _confirmed(rest, full, similarity).checkpoint()
+    crowded = crowded.join(hubs.where("_rank = 1"), "bucket").select("bucket", "set_key", "hub")
+    more = _left_over(crowded, full, labels, similarity).checkpoint()
     if not more.isEmpty():
         labels = connected_components(links.union(more))
 
