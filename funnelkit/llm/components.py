@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelkit.plans.context import ensure_checkpoint_dir
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest vertex reachable from each vertex of links (columns a and b): vertex, component.
@@ -13,6 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     label's own label, so long chains settle in few rounds. Rounds are written to the checkpoint
     folder; only the number of changed labels reaches the driver. No links give an empty result.
     """
+    ensure_checkpoint_dir(links.sparkSession)
     links = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
     labels = links.groupBy(F.col("a").alias("vertex")).agg(F.min("b").alias("component"))
     labels = labels.withColumn("component", F.least("vertex", "component")).checkpoint()

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.llm.components import connected_components
 from funnelkit.llm.text_arrays import mixed, shingle_hashes, small_batches
+from funnelkit.plans.context import ensure_checkpoint_dir
 
 REGISTERS = 128
 REGISTER_BITS = 57  # of a 64-bit hash, after the 7 bits that choose the register
@@ -218,6 +219,7 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.
     Inside a band's bucket, members are first compared with a few hubs, those with the fewest shingles
     of their own; buckets that this joins into one component, as groups of copies do, are finished.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     base = sketches(docs, words).checkpoint()
     sets = base.where("set_key is not null").groupBy("set_key")
     sets = sets.agg(F.min("doc_id").alias("first_id"), F.any_value(F.struct("n_shingles", "sketch", "bands")).alias("s"))

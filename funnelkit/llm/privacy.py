@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelkit.plans.context import ensure_checkpoint_dir
+
 # Look-behinds let a search enter each run of characters once, so long runs stay linear; \G allows a
 # match to begin inside a run where the last one ended. Possessive loops never back up.
 PATTERNS = {
@@ -121,6 +123,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     base holds direct identifiers, spans also the terms that disclose them. Null texts have none;
     repeated rows have equal spans. _key identifies the row's doc_id and text.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = rows.select(_row_key(), "doc_id", "text", identifiers(F.col("text")).alias("base"))
     # Only texts with identifiers are carried further; the others leave theirs behind.

@@ -157,5 +157,9 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Rows of docs that pass every rule, with the columns of docs unchanged."""
     packed = docs.select(F.col("text"), F.struct(*[docs[c] for c in docs.columns]).alias("_row"))
-    passed = measures(packed).where(F.size(failed_rules(rules)) == 0)
-    return passed.select("_row.*")
+    # A filter on plain columns would be pushed below the measures, and copy their expressions at each
+    # step on the way. One that reads a row number stays above them.
+    judged = measures(packed).withColumns(
+        {"_broken": F.size(failed_rules(rules)), "_place": F.monotonically_increasing_id()}
+    )
+    return judged.where((F.col("_broken") == 0) & (F.col("_place") >= 0)).select("_row.*")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelkit.plans.context import ensure_checkpoint_dir
+
 
 def with_global_totals(rows: DataFrame, order: list[str], totals: dict[str, str]) -> DataFrame:
     """rows with, for each new column in totals, the sum of its source column over all earlier rows.
@@ -17,6 +19,7 @@ def with_global_totals(rows: DataFrame, order: list[str], totals: dict[str, str]
     one row per range, passes through one task. rows must be narrow and order must name enough
     columns to tell different rows apart; rows equal in all of them are interchangeable.
     """
+    ensure_checkpoint_dir(rows.sparkSession)
     ranged = rows.repartitionByRange(*[F.col(c).asc_nulls_first() for c in order])
     ranged = ranged.withColumn("_range", F.spark_partition_id()).checkpoint()
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
