@@ -21,7 +21,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelkit.functions import flag
 from funnelkit.operators.lineage import materialised
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -77,15 +76,17 @@ def assign_sessions(events: DataFrame, gap_minutes: int = 30, bucket_minutes: in
 
 
 def sessionize_clicks(
-    resolved: DataFrame, offer_pages: list[str], gap_minutes: int = 30, bucket_minutes: int = 60
+    resolved: DataFrame, offer_pages: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60
 ) -> DataFrame:
     """One row per session: unit_id, session_start, session_end, rows (repeats counted), rows on
     offer pages, distinct non-NULL pages."""
-    sessions = assign_sessions(resolved.select("unit_id", "event_at", "page"), gap_minutes, bucket_minutes)
+    offers = offer_pages.select("page").distinct().withColumn("on_offer", F.lit(1))
+    events = resolved.select("unit_id", "event_at", "page").join(offers, "page", "left")
+    sessions = assign_sessions(events, gap_minutes, bucket_minutes)
     return sessions.groupBy("unit_id", "session_start").agg(
         F.max("event_at").alias("session_end"),
         F.count(F.lit(1)).alias("events"),
-        F.sum(flag(F.col("page").isin(offer_pages))).cast("bigint").alias("offer_events"),
+        F.count("on_offer").alias("offer_events"),
         F.countDistinct("page").alias("pages"),
     )
 

@@ -127,10 +127,16 @@ def conversion_intervals(funnel: DataFrame) -> DataFrame:
     return long.select("variant", "metric", "k", "n", rate.alias("rate"), lower.alias("lower"), upper.alias("upper"))
 
 
+def configured_variants(like: DataFrame, cfg: ExperimentConfig) -> DataFrame:
+    """One row per variant of the experiment, whether it has users or not."""
+    return like.sparkSession.createDataFrame([(v.name,) for v in cfg.variants], "variant string")
+
+
 def sample_ratio_check(assigned: DataFrame, cfg: ExperimentConfig) -> DataFrame:
     """Chi-square goodness of fit of distinct assigned users per variant to an even split."""
     k = len(cfg.variants)
-    observed = assigned.groupBy("variant").agg(F.countDistinct("unit_id").alias("observed"))
+    counted = assigned.groupBy("variant").agg(F.countDistinct("unit_id").alias("observed"))
+    observed = configured_variants(assigned, cfg).join(counted, "variant", "left").fillna(0, "observed")
     everything = Window.partitionBy()  # one row per variant
     expected = F.sum("observed").over(everything) / F.lit(float(k))
     with_expected = observed.withColumn("expected", expected)
@@ -252,7 +258,7 @@ def sequential_monitor(funnel: DataFrame, assignments: DataFrame, cfg: Experimen
         .groupBy("variant", "first_day")
         .agg(F.count(F.lit(1)).alias("dn"), F.sum("purchase_flag").alias("dp"))
     )
-    variants = funnel.select("variant").distinct()
+    variants = configured_variants(funnel, cfg)
     grid = day_grid(variants, spec.start_date, spec.last_assignment_day)
     running = Window.partitionBy("variant").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     cumulative = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from dataclasses import dataclass
@@ -36,13 +37,15 @@ def output_root(spark: SparkSession) -> str:
     if configured:
         return configured
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    return os.path.join(_local_path(warehouse), "funnelkit")
+    return os.path.join(warehouse, "funnelkit")
 
 
 def dataset_dir(spark: SparkSession, root: str, table: str) -> str:
     """Location of a persisted table derived from the inputs under `root`. The input folder's
-    name keeps tables of different input sets apart."""
-    tag = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(os.path.normpath(root))) or "inputs"
+    name and a digest of its full path keep tables of different input sets apart."""
+    folder = root.rstrip("/")
+    name = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(folder)) or "inputs"
+    tag = f"{name}-{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
     return os.path.join(output_root(spark), tag, table)
 
 
@@ -51,7 +54,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     checkpoint dir); falls back to a folder beside the persisted tables."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
-        return _local_path(configured)
+        return configured
     return os.path.join(output_root(spark), "_checkpoints")
 
 
@@ -64,7 +67,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     path = checkpoint_root(spark)
     spark.sparkContext.setCheckpointDir(path)
     return path
-
-
-def _local_path(uri: str) -> str:
-    return uri[len("file:"):] if uri.startswith("file:") else uri

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from funnelkit.operators import cohort, funnel, graph, models, sessions, timeline
 from funnelkit.operators.activity import resolved_events, unit_revenue
 from funnelkit.plans.context import ensure_checkpoint_dir, load_run
-from funnelkit.plans.timeline import _all_offer_pages
 
 
 def shared_key_components(spark: SparkSession, root: str) -> DataFrame:
@@ -33,7 +32,7 @@ def engagement_features(run) -> DataFrame:
     s, cfg = run.sources, run.cfg
     units = cohort.cohort_units(cohort.experiment_cohort(s.assignments, s.account_master, cfg))
     resolved = resolved_events(s.click_events, s.staged_events, s.account_keys)
-    per_session = sessions.sessionize_clicks(resolved, _all_offer_pages(run), cfg.spec.session_gap_minutes)
+    per_session = sessions.sessionize_clicks(resolved, run.sources.experiment_variants, cfg.spec.session_gap_minutes)
     per_user_sessions = per_session.groupBy("unit_id").agg(
         F.count(F.lit(1)).alias("sessions"), F.sum("offer_events").alias("offer_events")
     )

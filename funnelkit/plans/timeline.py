@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from funnelkit.operators import audits, cohort, sessions, timeline
 from funnelkit.operators.activity import qualifying_revenue_lines, resolved_events
 from funnelkit.operators.stats import first_assignment_days
 from funnelkit.plans.context import ensure_checkpoint_dir, load_run
-from funnelkit.spec import MAX_CONFIG_ROWS
 
 
 def _cohort(run) -> DataFrame:
@@ -62,26 +60,12 @@ def events_per_user_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return timeline.events_per_user_quantiles(timeline.events_per_user(s.click_events, s.staged_events, s.account_keys))
 
 
-def _all_offer_pages(run) -> list[str]:
-    """Pages of every experiment's variants (a bounded configuration read)."""
-    rows = (
-        run.sources.experiment_variants.where(F.col("page").isNotNull())
-        .select("page")
-        .distinct()
-        .limit(MAX_CONFIG_ROWS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError("experiment_variants has more pages than configuration allows")
-    return sorted(r.page for r in rows)
-
-
 def sessionize_clicks(spark: SparkSession, root: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     run = load_run(spark, root)
     s = run.sources
     resolved = resolved_events(s.click_events, s.staged_events, s.account_keys)
-    return sessions.sessionize_clicks(resolved, _all_offer_pages(run), run.cfg.spec.session_gap_minutes)
+    return sessions.sessionize_clicks(resolved, s.experiment_variants, run.cfg.spec.session_gap_minutes)
 
 
 def page_paths_top(spark: SparkSession, root: str) -> DataFrame:

@@ -65,8 +65,11 @@ class CurrentTable:
     Micro-batch `b` writes version `b`: the newest committed version before `b` with the batch's
     changed keys replaced by their new rows. A replayed batch rebuilds the same version from the
     same predecessor, so a restart neither loses nor doubles a change, and each trigger costs one
-    pass over the keys rather than a re-read of every change ever made. Versions this object
-    superseded in the same run are removed once a newer one has committed."""
+    pass over the keys rather than a re-read of every change ever made.
+
+    Spark commits a micro-batch only after its sink returns, so a stop in between replays it. The
+    version before a batch therefore stays until the next batch starts; older ones written by this
+    object go then."""
 
     def __init__(self, spark: SparkSession, table_dir: str, keys: list[str]):
         self.spark, self.table_dir, self.keys = spark, table_dir, keys
@@ -77,6 +80,7 @@ class CurrentTable:
         return self.spark.read.parquet(version_path(self.table_dir, versions[-1])) if versions else None
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
+        self._remove_older(batch_id)
         previous = self._previous(batch_id)
         batch = batch.persist()
         current = batch
@@ -85,10 +89,14 @@ class CurrentTable:
             current = kept.unionByName(batch.select(*previous.columns))
         current.write.mode("overwrite").parquet(version_path(self.table_dir, batch_id))
         batch.unpersist()
-        for old in self._written:
-            if old < batch_id:
-                remove_path(self.spark, version_path(self.table_dir, old))
-        self._written = [batch_id]
+        self._written.append(batch_id)
+
+    def _remove_older(self, batch_id: int) -> None:
+        """Removes own versions before the one that this batch builds on."""
+        newest = max((v for v in committed_versions(self.spark, self.table_dir) if v < batch_id), default=-1)
+        for old in [v for v in self._written if v < newest]:
+            remove_path(self.spark, version_path(self.table_dir, old))
+            self._written.remove(old)
 
     def read(self, schema: str) -> DataFrame:
         latest = latest_version(self.spark, self.table_dir)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck_rows, spark_rows
+from funnel_tables import assert_same_rows, duck_rows, spark_rows
 
 from funnelkit.operators import audits_sql as sql
 from funnelkit.operators import funnel_sql

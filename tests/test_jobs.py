@@ -10,7 +10,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
-from conftest import assert_same_rows, duck_connection, duck_rows, rows_of, sf_dir, spark_rows
+from funnel_tables import assert_same_rows, duck_connection, duck_rows, rows_of, sf_dir, spark_rows
 
 from funnelkit.operators import checks, funnel_sql
 from funnelkit.plans import core, ingest, learned, refresh

@@ -65,9 +65,10 @@ def _brute_sessions(rows):
 def test_sessionize_matches_scan(spark):
     rows = _clicks()
     df = spark.createDataFrame(rows, "unit_id bigint, event_id bigint, event_at timestamp_ntz, page string")
+    pages = spark.createDataFrame([("offer_a",), ("offer_b",), ("offer_a",)], "page string")
     got = {
         (r.unit_id, r.session_start): (r.session_end, r.events, r.offer_events, r.pages)
-        for r in sessions.sessionize_clicks(df, ["offer_a", "offer_b"], 30).collect()
+        for r in sessions.sessionize_clicks(df, pages, 30).collect()
     }
     want = {}
     for unit, part in _brute_sessions(rows):

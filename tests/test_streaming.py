@@ -4,7 +4,7 @@ restart from the checkpoint neither loses nor double counts anything."""
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck_rows, spark_rows
+from funnel_tables import assert_same_rows, duck_rows, spark_rows
 
 from funnelkit.streaming import jobs
 from funnelkit.streaming import streaming_sql as sql

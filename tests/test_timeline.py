@@ -6,7 +6,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import assert_same_rows, duck_rows, spark_rows
+from funnel_tables import assert_same_rows, duck_rows, spark_rows
 
 from funnelkit.operators import timeline_sql as sql
 from funnelkit.plans import timeline
