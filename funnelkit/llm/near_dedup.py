@@ -218,13 +218,14 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.
 
     Inside a band's bucket, members are first compared with a few hubs, those with the fewest shingles
     of their own; buckets that this joins into one component, as groups of copies do, are finished.
+    Members with too many shingles of their own to link with any other are left out before that.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     base = sketches(docs, words).checkpoint()
     sets = base.where("set_key is not null").groupBy("set_key")
     sets = sets.agg(F.min("doc_id").alias("first_id"), F.any_value(F.struct("n_shingles", "sketch", "bands")).alias("s"))
     sets = sets.select("set_key", "first_id", "s.*")
-    members = sets.select("set_key", F.explode("bands").alias("bucket"))
+    members = sets.select("set_key", "n_shingles", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     members = members.join(shared, "bucket").checkpoint()
 
@@ -235,6 +236,10 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.
     own = counted.groupBy("shingle").agg(F.min("set_key").alias("set_key"), F.count(F.lit(1)).alias("n")).where("n = 1")
     own = own.groupBy("set_key").agg(F.count(F.lit(1)).alias("n_own"))
     members = members.join(own, "set_key", "left").withColumn("n_own", F.coalesce("n_own", F.lit(0)))
+    # What no other member of a crowded bucket has bounds the similarity to all of them.
+    may_link = _similar(F.col("n_shingles") - F.col("n_own"), F.col("n_shingles"), similarity)
+    members = members.where((F.col("members") <= HUBS + 1) | may_link).drop("n_shingles").checkpoint()
+    crowded = members.where(F.col("members") > HUBS + 1)
 
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy("n_own", "set_key"))
     hubs = members.withColumn("_rank", rank).where(F.col("_rank") <= HUBS)
