@@ -161,8 +161,6 @@ def qualifying_revenue_lines(
         & date_test
         & (F.col("promo").isNull() | ~F.col("promo").isin(list(spec.excluded_promos)))
     )
-    if cfg.listed_items is not None:
-        return lines.where(F.col("item_id").isin(list(cfg.listed_items)))
     listed = listed_products.where(F.col("listed")).select("item_id")
     return lines.join(listed, "item_id", "left_semi")
 

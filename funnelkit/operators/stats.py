@@ -113,9 +113,10 @@ def _wilson(k: Column, n: Column) -> tuple[Column, Column, Column]:
     return F.when(ok, p), F.when(ok, centre - half), F.when(ok, centre + half)
 
 
-def conversion_intervals(funnel: DataFrame) -> DataFrame:
-    """Wilson 95% score intervals for purchase per row and confirm per viewer, per variant."""
-    totals = variant_totals(funnel)
+def conversion_intervals(funnel: DataFrame, cfg: ExperimentConfig) -> DataFrame:
+    """Wilson 95% score intervals for purchase per row and confirm per viewer, per variant. A
+    variant without rows has counts of 0 and NULL rates."""
+    totals = configured_variants(funnel, cfg).join(variant_totals(funnel), "variant", "left").fillna(0)
     pairs = F.array(
         F.struct(F.lit("purchase").alias("metric"), F.col("p").alias("k"), F.col("n").alias("trials")),
         F.struct(F.lit("confirm").alias("metric"), F.col("c").alias("k"), F.col("v").alias("trials")),
@@ -369,12 +370,14 @@ def bayes_win_probability(
 ) -> DataFrame:
     """Posterior probability that each variant has the highest purchase rate per cohort row,
     with independent Beta(1 + P, 1 + N - P) posteriors, by Monte Carlo spread over Spark tasks.
-    The posterior parameters are per-variant totals (one small row per configured variant)."""
-    totals = variant_totals(funnel).select("variant", "n", F.col("p").cast("bigint").alias("p"))
-    params_rows = totals.limit(len(cfg.variants) + 1).collect()
-    params = sorted((r.variant, 1.0 + r.p, 1.0 + r.n - r.p) for r in params_rows)
+    The posterior parameters are per-variant totals, one row per configured variant, which are read
+    once; a variant without rows keeps its prior."""
+    counted = configured_variants(funnel, cfg).join(variant_totals(funnel), "variant", "left").fillna(0)
+    rows = sorted((r.variant, int(r.n), int(r.p)) for r in counted.select("variant", "n", "p").collect())
+    params = [(variant, 1.0 + p, 1.0 + n - p) for variant, n, p in rows]
     per_task = max(1, draws // tasks)
     spark = funnel.sparkSession
+    totals = spark.createDataFrame(rows, "variant string, n bigint, p bigint")
     wins = (
         spark.range(0, tasks, 1, numPartitions=min(tasks, 8))
         .mapInPandas(_win_counts(params, per_task), "variant string, wins bigint")

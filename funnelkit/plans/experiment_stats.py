@@ -24,8 +24,8 @@ def conversion_significance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conversion_intervals(spark: SparkSession, root: str) -> DataFrame:
-    _, rows = _funnel(spark, root)
-    return stats.conversion_intervals(rows)
+    run, rows = _funnel(spark, root)
+    return stats.conversion_intervals(rows, run.cfg)
 
 
 def sample_ratio_check(spark: SparkSession, root: str) -> DataFrame:

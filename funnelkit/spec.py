@@ -2,8 +2,7 @@
 
 `ExperimentSpec` holds the constants a report run needs (experiment id, windows, years, event
 names, filters). `ExperimentConfig` adds the rows of the small reference tables (variants,
-offer rules, tiers, listed items, support queues) that the operators turn into column
-expressions. Reference tables are configuration, not facts: they are read with a hard row cap,
+offer rules, tiers, support queues) that the operators turn into column expressions. Reference tables are configuration, not facts: they are read with a hard row cap,
 so a table that has grown past configuration size fails loudly instead of being pulled into the
 Spark driver.
 """
@@ -21,8 +20,6 @@ from pyspark.sql import functions as F
 
 # Reference tables larger than this are not treated as configuration.
 MAX_CONFIG_ROWS = 1000
-# Listed items above this count are matched with a semi join instead of a literal IN list.
-MAX_LITERAL_ITEMS = 1000
 
 
 @dataclass(frozen=True)
@@ -137,7 +134,6 @@ class ExperimentConfig:
     variants: tuple[Variant, ...]
     rules: tuple[OfferRule, ...]
     tiers: tuple[Tier, ...]
-    listed_items: tuple[int, ...] | None  # None: too many for a literal list
     review_queues: tuple[str, ...]
     expert_queues: tuple[str, ...]
 
@@ -194,7 +190,7 @@ def _bounded_tables(tables: dict[str, tuple[DataFrame, int]]) -> dict[str, list[
         columns = tables[r.table_name][0].columns
         out[r.table_name].append(Row(**{c: values.get(c) for c in columns}))
     for name, (_, cap) in tables.items():
-        if len(out[name]) > cap and name != "listed_items":
+        if len(out[name]) > cap:
             raise ValueError(f"reference table {name} has more than {cap} rows; it is not configuration")
     return out
 
@@ -207,9 +203,6 @@ def load_config(sources, spec: ExperimentSpec) -> ExperimentConfig:
         ),
         "offer_rules": (sources.offer_rules.where(F.col("experiment_id") == spec.experiment_id), MAX_CONFIG_ROWS),
         "tier_prices": (sources.tier_prices, MAX_CONFIG_ROWS),
-        "listed_items": (
-            sources.listed_products.where(F.col("listed")).select("item_id").distinct(), MAX_LITERAL_ITEMS
-        ),
         "support_queues": (sources.support_queues, MAX_CONFIG_ROWS),
     })
     variants = tuple(
@@ -243,9 +236,7 @@ def load_config(sources, spec: ExperimentSpec) -> ExperimentConfig:
             key=lambda t: t.base_price,
         )
     )
-    item_rows = rows["listed_items"]
-    listed = None if len(item_rows) > MAX_LITERAL_ITEMS else tuple(sorted(int(r.item_id) for r in item_rows))
     queue_rows = rows["support_queues"]
     review = tuple(sorted(r.queue for r in queue_rows if r.queue_group == spec.review_group))
     expert = tuple(sorted(r.queue for r in queue_rows if r.queue_group == spec.expert_group))
-    return ExperimentConfig(spec, variants, rules, tiers, listed, review, expert)
+    return ExperimentConfig(spec, variants, rules, tiers, review, expert)

@@ -89,6 +89,18 @@ def test_variant_without_users_counts_as_zero(spark, sf0001):
     assert all(row.chi_square == pytest.approx(100) and row.expected == 75 for row in rows.values())
 
 
+def test_variants_without_rows_stay_in_rates_and_win_chances(spark, sf0001):
+    cfg = load_run(spark, sf0001).cfg
+    names = [variant.name for variant in cfg.variants]
+    counts = "1 view_flag, 1 confirm_flag, id % 2 purchase_flag, 0 funnel_revenue, 0 pm_inc_rev, 0 base_product_price"
+    funnel = spark.range(90).selectExpr(f"element_at(array('{names[0]}', '{names[1]}', '{names[2]}'), int(id % 3) + 1) variant", *counts.split(", "))
+    found = {(row.variant, row.metric): row for row in stats.conversion_intervals(funnel, cfg).collect()}
+    assert len(found) == 2 * len(names) and found[names[3], "purchase"].n == 0 and found[names[3], "purchase"].rate is None
+    wins = {row.variant: row for row in stats.bayes_win_probability(funnel, cfg, draws=4000, tasks=4).collect()}
+    assert set(wins) == set(names) and wins[names[3]].n_rows == 0
+    assert sum(row.win_probability for row in wins.values()) == pytest.approx(1)
+
+
 def test_input_folders_of_one_name_keep_apart(spark):
     assert dataset_dir(spark, "/a/daily", "flags") != dataset_dir(spark, "/b/daily", "flags")
     assert dataset_dir(spark, "/a/daily", "flags") == dataset_dir(spark, "/a/daily/", "flags")
