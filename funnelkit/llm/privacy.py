@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][ -]?[0-9]", "phone"
 KINDS = [*PATTERNS, "term"]
 IP = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 TERM = r"\p{L}{4,}+"
+PIECE = r"(?:\p{L}++|\P{L}++){1,64}+"
+COMMON = 20_000
 CONTEXT_CHARS = 40
 DISCLOSURE = 0.8
 SUPPORT = 3
@@ -70,47 +74,71 @@ def identifiers(text: Column) -> Column:
     return F.array_sort(F.concat(*every))
 
 
+def _replaced(text: Column, spans: Column, by: Callable[[Column], Column]) -> Column:
+    """text with each span replaced by what by makes of it; overlapping spans become one, made from the first."""
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+
+    def replace(state: Column, span: Column) -> Column:
+        before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
+        fresh = F.concat(state["done"], before, by(span))
+        done = F.when(span["start"] >= state["at"], fresh).otherwise(state["done"])
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), done.alias("done"))
+
+    def finish(state: Column) -> Column:
+        return F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text)))
+
+    return F.aggregate(spans, begin, replace, finish)
+
+
 def _contexts(found: DataFrame) -> DataFrame:
-    """A row for each term near an identifier: _key, entity, context (a digest), term, start, end."""
+    """entity and term for each row of found and each term near an identifier in it."""
     text = F.col("text")
-    spans = found.select("_key", "text", F.explode("base").alias("s"))
-    low = F.greatest(F.col("s.start") - CONTEXT_CHARS, F.lit(0))
-    sides = spans.select(
-        "_key",
-        F.lower("s.value").alias("entity"),
-        F.array(
-            F.struct(low.alias("at"), F.substring(text, low + 1, F.col("s.start") - low).alias("side")),
-            F.struct(F.col("s.end").alias("at"), F.substring(text, F.col("s.end") + 1, F.lit(CONTEXT_CHARS)).alias("side")),
-        ).alias("sides"),
-    )
-    sides = sides.withColumn("context", F.xxhash64("sides.side")).select("_key", "entity", "context", F.explode("sides").alias("s"))
-    terms = sides.select("_key", "entity", "context", "s.at", F.explode(_matches(F.col("s.side"), TERM, len(PATTERNS))).alias("t"))
-    return terms.select(
-        "_key", "entity", "context", F.lower("t.value").alias("term"),
-        (F.col("at") + F.col("t.start")).alias("start"), (F.col("at") + F.col("t.end")).alias("end"),
-    )
-
-
-def _telling_terms(docs: DataFrame, contexts: DataFrame) -> DataFrame:
-    """Pairs of entity and term where the term gives away the entity.
+    row = F.monotonically_increasing_id().alias("_row")
+    spans = found.select(row, "text", F.explode("base").alias("s"))
+    # A character more on either side tells whether the outermost word is whole.
+    low = F.greatest(F.col("s.start") - CONTEXT_CHARS - 1, F.lit(0))
+    left = F.substring(text, low + 1, F.col("s.start") - low)
+    right = F.substring(text, F.col("s.end") + 1, F.lit(CONTEXT_CHARS + 1))
+    left = F.when(F.length(left) > CONTEXT_CHARS, F.regexp_replace(left, r"^\p{L}+", "")).otherwise(left)
+    right = F.when(F.length(right) > CONTEXT_CHARS, F.regexp_replace(right, r"\p{L}++$", "")).otherwise(right)
+    near = F.explode(_terms(F.concat_ws(" ", left, right))).alias("term")
+    return spans.select("_row", F.lower("s.value").alias("entity"), near).distinct().drop("_row")
+
+
+def _terms(text: Column) -> Column:
+    """The different words of text in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower))
+
+
+def _telling_terms(contexts: DataFrame, entities: DataFrame, frequency: DataFrame, rows: int) -> DataFrame:
+    """Terms that give away an entity.
 
     The information that a term carries about an entity is their pointwise mutual information, from
-    the entity's contexts and the term's frequency in the whole corpus. A term tells too much once
-    this reaches DISCLOSURE of the entity's own information content. Equal contexts, as in copies of a
-    passage, count once, and chance meetings in fewer than SUPPORT contexts don't count.
+    the numbers of documents that have the entity, the term, and the term beside the entity. A term
+    tells too much once this reaches DISCLOSURE of the entity's own information content. Chance
+    meetings in fewer than SUPPORT documents don't count.
     """
-    pairs = contexts.select("entity", "term", "context").distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both"))
-    pairs = pairs.where(F.col("both") >= SUPPORT)
-    entities = contexts.select("entity", "context").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("seen"))
-    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))).alias("term"))
-    frequency = words.groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
+    pairs = contexts.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= SUPPORT)
     known = pairs.join(entities, "entity").join(frequency, "term")
-    # Share of the term's uses that stand beside the entity: 1 when it appears nowhere else.
-    certainty = F.least(F.col("both") / F.col("uses"), F.lit(1.0))
-    total = contexts.agg(F.count(F.lit(1)).alias("_total"))
-    content = F.log(F.greatest(F.lit(2.0), F.col("_total") / F.col("seen")))
-    known = known.join(F.broadcast(total), F.lit(True))
-    return known.where((F.log(certainty) + content) / content >= DISCLOSURE).select("entity", "term")
+    # Share of the term's documents where it stands beside the entity: 1 when it appears nowhere else.
+    certainty = F.col("both") / F.col("uses")
+    content = F.log(F.greatest(F.lit(2.0), rows / F.col("seen")))
+    return known.where((F.log(certainty) + content) / content >= DISCLOSURE).select("term").distinct()
+
+
+def _occurrences(rows: DataFrame, telling: DataFrame, frequency: DataFrame) -> DataFrame:
+    """_key and terms: the spans of all telling terms in the texts of rows, wherever they stand.
+
+    The commonest of the other words, which make up most of any text, are left out before the join.
+    """
+    common = frequency.join(telling, "term", "left_anti").orderBy(F.desc("uses"), "term").limit(COMMON).select("term")
+    # Pieces of a few words keep the running positions of long texts short.
+    pieces = rows.select("_key", F.explode(_matches(F.col("text"), PIECE, 0)).alias("p"))
+    words = pieces.select("_key", F.col("p.start").alias("at"), F.explode(_matches(F.col("p.value"), TERM, len(PATTERNS))).alias("t"))
+    words = words.select("_key", (F.col("at") + F.col("t.start")).alias("start"), F.lower("t.value").alias("term"), F.length("t.value").alias("size"))
+    found = words.join(F.broadcast(common), "term", "left_anti").join(telling, "term")
+    span = F.struct("start", F.lit(len(PATTERNS)).alias("order"), (F.col("start") + F.col("size")).alias("end"), F.col("term").alias("value"))
+    return found.groupBy("_key").agg(F.collect_set(span).alias("terms"))
 
 
 def _row_key() -> Column:
@@ -120,19 +148,28 @@ def _row_key() -> Column:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """All spans of personal data for each row of docs: _key, doc_id, base and spans.
 
-    base holds direct identifiers, spans also the terms that disclose them. Null texts have none;
-    repeated rows have equal spans. _key identifies the row's doc_id and text.
+    base holds direct identifiers, spans also every occurrence of terms that disclose one, in texts
+    without the identifier too. Null texts have none; repeated rows have equal spans. _key identifies
+    the row's doc_id and text.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = rows.select(_row_key(), "doc_id", "text", identifiers(F.col("text")).alias("base"))
+    # Emails are blanked, as their parts are no words of the text; other identifiers have no letters.
+    emails = F.filter("base", lambda span: span["order"] == KINDS.index("email"))
+    blank = _replaced(F.col("text"), emails, lambda span: F.repeat(F.lit(" "), span["end"] - span["start"]))
+    found = found.withColumn("text", F.when(F.size(emails) > 0, blank).otherwise(F.col("text")))
     # Only texts with identifiers are carried further; the others leave theirs behind.
     slim = found.withColumn("text", F.when(F.size("base") > 0, F.col("text"))).checkpoint()
-    contexts = _contexts(slim.where(F.size("base") > 0))
-    telling = contexts.join(_telling_terms(rows, contexts), ["entity", "term"])
-    span = F.struct("start", F.lit(len(PATTERNS)).alias("order"), "end", F.col("term").alias("value"))
-    terms = telling.groupBy("_key").agg(F.collect_set(span).alias("terms"))
-    joined = slim.drop("text").join(terms, "_key", "left")
+    named = slim.where(F.size("base") > 0)
+    values = F.array_distinct(F.transform("base", lambda span: F.lower(span["value"])))
+    entities = named.select(F.explode(values).alias("entity")).groupBy("entity").agg(F.count(F.lit(1)).alias("seen"))
+    frequency = found.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("uses")).checkpoint()
+    telling = _telling_terms(_contexts(named), entities, frequency, slim.count()).checkpoint()
+    joined = slim.drop("text")
+    if telling.isEmpty():
+        return joined.select("_key", "doc_id", "base", F.col("base").alias("spans"))
+    joined = joined.join(_occurrences(found, telling, frequency), "_key", "left")
     spans = F.array_sort(F.concat("base", F.coalesce("terms", F.array().cast(SPAN))))
     return joined.select("_key", "doc_id", "base", spans.alias("spans"))
 
@@ -167,18 +204,8 @@ def redact(docs: DataFrame) -> DataFrame:
     names = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
     joined = keyed.join(spans, "_key", "left")
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-
-    def replace(state: Column, span: Column) -> Column:
-        before = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
-        fresh = F.concat(state["done"], before, F.get(names, span["order"]))
-        done = F.when(span["start"] >= state["at"], fresh).otherwise(state["done"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), done.alias("done"))
-
-    def finish(state: Column) -> Column:
-        return F.concat(state["done"], F.substring(F.col("text"), state["at"] + 1, F.length("text")))
-
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.aggregate("spans", begin, replace, finish))
+    text = _replaced(F.col("text"), F.col("spans"), lambda span: F.get(names, span["order"]))
+    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(text)
     clean = joined.withColumn("text", text)
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.length("text").cast("long"))

@@ -197,6 +197,21 @@ def test_terms_that_give_an_entity_away_are_redacted(spark):
     assert all("[TERM]" not in clean[i].text and "@" not in clean[i].text for i in range(40))
 
 
+def test_telling_terms_are_redacted_wherever_they_stand(spark):
+    draw = random.Random(3)
+    words = [f"plain{c}{d}" for c in "abcdefgh" for d in "abcdefgh"]
+    far = " ".join(draw.choices(words, k=3000))
+    # Made-up names and addresses.
+    rows = [(i, " ".join(draw.choices(words, k=60))) for i in range(60)]
+    rows += [(100 + i, f"Falconer boss@example.com {far} é😀 {i} falconer.") for i in range(4)]
+    rows += [(200, f"{words[0]} FALCONER {words[1]}"), (201, "falconers falconer@example.org")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = by_id(privacy.redact(frame))
+    assert all(clean[100 + i].text == f"[TERM] [EMAIL] {far} é😀 {i} [TERM]." for i in range(4))
+    assert clean[200].text == f"{words[0]} [TERM] {words[1]}" and clean[201].text == "falconers [EMAIL]"
+    assert all(clean[i].text == text for i, text in rows[:60])
+
+
 def test_codec_equals_the_tokenizers_library(docs, texts, none):
     from tokenizers import Tokenizer
 
