@@ -20,12 +20,11 @@ PATTERNS = {
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][ -]?[0-9]", "phone": r"\+[0-9]"}
 KINDS = [*PATTERNS, "term"]
 IP = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
-TERM = r"\p{L}{4,}+"
+TERM = r"\p{L}++"
 PIECE = r"(?:\p{L}++|\P{L}++){1,64}+"
 COMMON = 20_000
 CONTEXT_CHARS = 40
 DISCLOSURE = 0.8
-SUPPORT = 3
 SPAN = "array<struct<start:int,order:int,end:int,value:string>>"
 
 
@@ -115,13 +114,14 @@ def _telling_terms(contexts: DataFrame, entities: DataFrame, frequency: DataFram
 
     The information that a term carries about an entity is their pointwise mutual information, from
     the numbers of documents that have the entity, the term, and the term beside the entity. A term
-    tells too much once this reaches DISCLOSURE of the entity's own information content. Chance
-    meetings in fewer than SUPPORT documents don't count.
+    tells too much once this reaches DISCLOSURE of the entity's own information content. This judges
+    entities seen once as well: a rare word beside them tells much, a common one little.
     """
-    pairs = contexts.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= SUPPORT)
+    pairs = contexts.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both"))
     known = pairs.join(entities, "entity").join(frequency, "term")
-    # Share of the term's documents where it stands beside the entity: 1 when it appears nowhere else.
-    certainty = F.col("both") / F.col("uses")
+    # Share of the term's documents where it stands beside the entity. One more document, which has the
+    # entity as often as any other does, keeps chance meetings in small corpora from looking certain.
+    certainty = (F.col("both") + F.col("seen") / rows) / (F.col("uses") + 1)
     content = F.log(F.greatest(F.lit(2.0), rows / F.col("seen")))
     return known.where((F.log(certainty) + content) / content >= DISCLOSURE).select("term").distinct()
 
@@ -134,10 +134,12 @@ def _occurrences(rows: DataFrame, telling: DataFrame, frequency: DataFrame) -> D
     common = frequency.join(telling, "term", "left_anti").orderBy(F.desc("uses"), "term").limit(COMMON).select("term")
     # Pieces of a few words keep the running positions of long texts short.
     pieces = rows.select("_key", F.explode(_matches(F.col("text"), PIECE, 0)).alias("p"))
-    words = pieces.select("_key", F.col("p.start").alias("at"), F.explode(_matches(F.col("p.value"), TERM, len(PATTERNS))).alias("t"))
-    words = words.select("_key", (F.col("at") + F.col("t.start")).alias("start"), F.lower("t.value").alias("term"), F.length("t.value").alias("size"))
+    words = pieces.select("_key", "p.start", "p.value", F.explode(_terms(F.col("p.value"))).alias("term"))
     found = words.join(F.broadcast(common), "term", "left_anti").join(telling, "term")
-    span = F.struct("start", F.lit(len(PATTERNS)).alias("order"), (F.col("start") + F.col("size")).alias("end"), F.col("term").alias("value"))
+    places = F.filter(_matches(F.col("value"), TERM, len(PATTERNS)), lambda s: F.lower(s["value"]) == F.col("term"))
+    found = found.select("_key", "start", "term", F.explode(places).alias("s"))
+    start, end = (F.col("start") + F.col(f"s.{side}") for side in ("start", "end"))
+    span = F.struct(start.alias("start"), F.col("s.order").alias("order"), end.alias("end"), F.col("term").alias("value"))
     return found.groupBy("_key").agg(F.collect_set(span).alias("terms"))
 
 

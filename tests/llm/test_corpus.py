@@ -204,14 +204,26 @@ def test_telling_terms_are_redacted_wherever_they_stand(spark):
     # Made-up names and addresses.
     rows = [(i, " ".join(draw.choices(words, k=60))) for i in range(60)]
     rows += [(100 + i, f"Falconer boss@example.com {far} é😀 {i} falconer.") for i in range(4)]
-    rows += [(200, f"{words[0]} FALCONER {words[1]}"), (201, "falconers falconer@example.org")]
+    rows += [(200, f"{words[0]} FALCONER {words[1]}"), (201, f"{words[2]} falconer@example.org"), (202, f"{words[3]} falconers")]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     clean = by_id(privacy.redact(frame))
     assert all(clean[100 + i].text == f"[TERM] [EMAIL] {far} é😀 {i} [TERM]." for i in range(4))
-    assert clean[200].text == f"{words[0]} [TERM] {words[1]}" and clean[201].text == "falconers [EMAIL]"
+    assert clean[200].text == f"{words[0]} [TERM] {words[1]}"
+    assert clean[201].text == f"{words[2]} [EMAIL]" and clean[202].text == f"{words[3]} falconers"
     assert all(clean[i].text == text for i, text in rows[:60])
 
 
+def test_terms_beside_identifiers_seen_once_are_judged(spark):
+    draw = random.Random(5)
+    words = ["of", "to", *(f"plain{c}" for c in "abcdefgh")]
+    rows = [(i, " ".join(draw.choices(words, k=40))) for i in range(1000)]
+    # Made-up names and addresses.
+    rows += [(2000, "plaina of Ng once@example.com to plainb"), (2001, "plainc Ng plaind"), (2002, "to Oduya +1 (858) 555-0100 of")]
+    clean = by_id(privacy.redact(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert clean[2000].text == "plaina of [TERM] [EMAIL] to plainb" and clean[2001].text == "plainc [TERM] plaind"
+    assert clean[2002].text == "to [TERM] [PHONE] of" and all(clean[i].text == text for i, text in rows[:1000])
+
+
 def test_codec_equals_the_tokenizers_library(docs, texts, none):
     from tokenizers import Tokenizer
 
