@@ -269,13 +269,19 @@ def fit(docs: DataFrame, labels: DataFrame, most_toxic: int = MOST_TOXIC, most_c
     """Trains on labelled documents that aren't held out, at most so many of each class.
 
     The sample is drawn by a hash of the id, so reruns agree; rows without label or text are left out.
+    Scores are probabilities at the class ratio of all usable labels, whatever the sample's ratio is.
     """
     usable = labels.where(~held_out()).where("doc_id is not null").select("doc_id", "toxic")
     parts = [usable.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(most) for label, most in ((1, most_toxic), (0, most_clean))]
     chosen = parts[0].union(parts[1])
     rows = docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id").collect()
     rows.sort(key=lambda row: (row["doc_id"], row["text"]))
-    return train([row["text"] for row in rows], [row["toxic"] for row in rows])
+    scorer = train([row["text"] for row in rows], [row["toxic"] for row in rows])
+    totals = {row["toxic"]: row["count"] for row in usable.groupBy("toxic").count().collect()}
+    toxic, clean = (max(totals.get(label, 0) / most, 1.0) for label, most in ((1, most_toxic), (0, most_clean)))
+    # A class of which only a part was drawn stands for as many times more documents.
+    scorer.shift += float(np.log(toxic / clean))
+    return scorer
 
 
 def score_documents(docs: DataFrame, scorer: Scorer) -> DataFrame:

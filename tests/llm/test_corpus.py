@@ -162,6 +162,16 @@ def test_toxicity_learns_from_labels(spark):
     assert toxicity.train(["a b"], [0]).score(__import__("pyarrow").array(["a", ""]))[1] == 0
 
 
+def test_toxicity_scores_keep_the_class_ratio_of_all_labels(spark):
+    draw = random.Random(9)
+    # Labels of made-up words that say nothing about them: only the share of toxic documents can be learned.
+    rows = [(i, " ".join(draw.choices([f"w{j}" for j in range(50)], k=20)), int(i % 10 == 0)) for i in range(4000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scorer = toxicity.fit(frame.select("doc_id", "text"), frame.select("doc_id", "toxic"), most_toxic=200, most_clean=200)
+    scores = [row.score for row in toxicity.score_documents(frame, scorer).collect()]
+    assert 0.05 < sum(scores) / len(scores) < 0.2
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
