@@ -30,9 +30,9 @@ def packed_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of each document a mix of sources by target weights takes."""
+    """How many words of each document a mix of sources by target weights takes, in all and for each shard."""
     mixed = mixing.mix(_documents(spark, root))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "by_shard")
 
 
 def balanced_shards(spark: SparkSession, root: str) -> DataFrame:

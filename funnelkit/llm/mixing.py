@@ -69,12 +69,15 @@ def _overlap(start: Column, size: Column, low: Column, high: Column) -> Column:
 
 
 def mix(docs: DataFrame, block_words: int = 16, shards: int = 8, seed: int = 7) -> DataFrame:
-    """How many words of each document the mix takes: doc_id, source, size, source_size, target, taken.
+    """How many words of each document the mix takes.
+
+    The result has doc_id, source, size, source_size, target, taken and by_shard, which splits taken
+    among the shards in their order.
 
     Sizes are counted in words; null texts have none. Within a source, documents are laid end to end
-    in an order drawn from the seed and cut into equal blocks. Its quota of blocks is taken in whole
-    passes, and the rest as one run of blocks from a start drawn from the seed, so no document is
-    taken more than three times over and reruns agree. Null sources form one source. Repeated rows
+    in an order drawn from the seed and cut into equal blocks. From a start drawn from the seed, each
+    shard takes its own quota of blocks where the one before it ended, round and round, so no document
+    is taken more than three times over and reruns agree. Null sources form one source. Repeated rows
     are separate documents; an empty table gives an empty result.
     """
     # The order key covers the text as well, so that rows repeating a doc_id spread out too.
@@ -82,7 +85,10 @@ def mix(docs: DataFrame, block_words: int = 16, shards: int = 8, seed: int = 7)
     rows = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), key.alias("_key"))
     rows = with_global_totals(rows, ["source", "_key", "doc_id", "size"], {"_before": "size"}).drop("_before_all")
     targets = source_targets(rows)
-    quotas = block_quotas(targets, block_words, shards).groupBy("source").agg(F.sum("blocks").alias("_quota"))
+    quotas = block_quotas(targets, block_words, shards)
+    upto = F.sum("blocks").over(Window.partitionBy("source").orderBy("shard"))
+    run = F.struct("shard", (upto - F.col("blocks")).alias("before"), upto.alias("upto")).alias("_run")
+    quotas = quotas.select("source", run).groupBy("source").agg(F.array_sort(F.collect_list("_run")).alias("_runs"))
     starts = rows.groupBy("source").agg(F.min("_before").alias("_source_start"))
     blocks = F.greatest(F.ceil(F.col("source_size") / block_words), F.lit(1))
     sources = (
@@ -92,17 +98,21 @@ def mix(docs: DataFrame, block_words: int = 16, shards: int = 8, seed: int = 7)
         .join(starts, F.col("_source").eqNullSafe(F.col("source")))
         .drop("source")
         .withColumn("_blocks", blocks)
-        .withColumn("_quota", F.least("_quota", MOST_REPEATS * F.col("_blocks")))
-        .withColumn("_passes", F.floor(F.col("_quota") / F.col("_blocks")))
         .withColumn("_low", F.pmod(F.xxhash64(F.lit(seed), "_source"), F.col("_blocks")) * block_words)
-        .withColumn("_high", F.col("_low") + F.pmod("_quota", "_blocks") * block_words)
     )
     start, size, circle = F.col("_before") - F.col("_source_start"), F.col("size"), F.col("_blocks") * block_words
-    run = _overlap(start, size, F.col("_low"), F.col("_high"))
-    wrapped = _overlap(start, size, F.col("_low") - circle, F.col("_high") - circle)
-    taken = (F.col("_passes") * size + run + wrapped).cast("long")
+
+    def words(quota: Column) -> Column:
+        """Words of the document in so many blocks from the start."""
+        quota = F.least(quota, MOST_REPEATS * F.col("_blocks"))
+        low, high = F.col("_low"), F.col("_low") + F.pmod(quota, F.col("_blocks")) * block_words
+        passes = F.floor(quota / F.col("_blocks"))
+        return (passes * size + _overlap(start, size, low, high) + _overlap(start, size, low - circle, high - circle)).cast("long")
+
+    taken = words(F.element_at("_runs", -1)["upto"])
+    by_shard = F.transform("_runs", lambda run: words(run["upto"]) - words(run["before"]))
     mixed = rows.join(sources, F.col("source").eqNullSafe(F.col("_source")))
-    return mixed.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
+    return mixed.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"), by_shard.alias("by_shard"))
 
 
 def mixed_documents(docs: DataFrame, block_words: int = 16, seed: int = 7) -> DataFrame:

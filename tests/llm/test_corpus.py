@@ -117,6 +117,18 @@ def test_mix_meets_targets(docs, texts, none):
     assert mixing.mix(none).count() == 0 and mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_each_shard_takes_its_own_quota(spark, docs):
+    rows = mixing.mix(docs, shards=4).collect()
+    sizes = spark.createDataFrame([(row.source, row.size) for row in rows], "source string, size long")
+    got = defaultdict(Counter)
+    for row in rows:
+        assert len(row.by_shard) == 4 and min(row.by_shard) >= 0 and sum(row.by_shard) == row.taken
+        got[row.source].update(dict(enumerate(row.by_shard)))
+    for row in mixing.block_quotas(mixing.source_targets(sizes), 16, 4).collect():
+        # The last block of a source may be shorter, and a shard can pass it three times.
+        assert 0 <= 16 * row.blocks - got[row.source][row.shard] <= 48
+
+
 def test_quotas_follow_highest_quotients(spark):
     targets = {"a": 530.0, "b": 240.0, "c": 9.0, None: 221.0}
     frame = spark.createDataFrame(list(targets.items()), "source string, target double")
