@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.llm import bpe, fingerprints, mixing, near_dedup, packing, privacy, quality, sharding, suffix_dedup, toxicity
+from funnelkit.llm import bpe, fingerprints, licenses, mixing, near_dedup, packing, privacy, quality, sharding, suffix_dedup, toxicity
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -71,3 +71,25 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 85% of their three-word shingles, directly or over others."""
     return near_dedup.find_near_duplicates(_documents(spark, root), words=3, similarity=0.85)
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """License notices in each document: exact places of the best known ones, and labels of all that come close."""
+    found = licenses.find_notices(_documents(spark, root))
+
+    def labels(places: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+
+    firsts = F.transform("exact", lambda p: p["first_word"])
+    likeness = F.transform("places", lambda p: 1 - p["edits"] / (p["end"] - p["start"]))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("exact").cast("long").alias("n_base"),
+        F.array_min(firsts).alias("first_word"),
+        F.array_max(firsts).alias("last_word"),
+        labels("exact").alias("base_labels"),
+        labels("places").alias("labels"),
+        F.coalesce(F.greatest(F.array_max(likeness), F.lit(0.0)), F.lit(0.0)).alias("score"),
+        "places",
+    )

@@ -39,3 +39,25 @@ def with_global_totals(rows: DataFrame, order: list[str], totals: dict[str, str]
 
 def _or_zero(value: Column) -> Column:
     return F.coalesce(value, F.lit(0)).cast("long")
+
+
+def with_places(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """rows with their 0-based place (low) in the order of their group, and the group's size.
+
+    As in `with_global_totals`, only sums of each range pass through a window, so a group may hold
+    most of all rows. group must not be null.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    by = [F.col(c).asc_nulls_first() for c in order]
+    ranged = rows.repartitionByRange(F.col(group), *by).withColumn("_range", F.spark_partition_id()).checkpoint()
+    parts = ranged.groupBy("_range", group).agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(
+        "_range",
+        group,
+        _or_zero(F.sum("_rows").over(earlier)).alias("_start"),
+        F.sum("_rows").over(Window.partitionBy(group)).alias("size"),
+    )
+    inside = F.row_number().over(Window.partitionBy("_range", group).orderBy(*by)) - 1
+    placed = ranged.withColumn("_inside", inside).join(parts, ["_range", group])
+    return placed.withColumn("low", F.col("_start") + F.col("_inside")).drop("_range", "_start", "_inside")
