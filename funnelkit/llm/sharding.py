@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.llm.running import with_global_totals
 
 
+def shard_of(before: str, size: str, total: str, shards: int) -> Column:
+    """The shard in which the middle of a row's bytes falls when total bytes are cut at equal targets.
+
+    Decimals keep the products exact for totals of any size that a long can hold.
+    """
+    middle, whole = f"2 * cast({before} as decimal(20,0)) + {size}", f"2 * cast({total} as decimal(20,0))"
+    shard = F.expr(f"({middle}) * {shards} div ({whole})")
+    return F.least(shard, F.lit(shards - 1)).cast("int")
+
+
 def assign_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
     """Shard and slot of every row of docs, in doc_id order.
 
@@ -28,8 +38,7 @@ def assign_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
         F.lit(1).alias("_one"),
     )
     placed = with_global_totals(rows, ["doc_id", "text_crc32", "size"], {"_before": "size", "_rank": "_one"})
-    shard = F.expr(f"int(({shards} * (2 * decimal(_before) + size)) div (2 * decimal(_before_all)))")
-    placed = placed.withColumn("shard", F.least(shard, F.lit(shards - 1)))
+    placed = placed.withColumn("shard", shard_of("_before", "size", "_before_all", shards))
     firsts = placed.groupBy("shard").agg(F.min("_rank").alias("_first"))
     placed = placed.join(F.broadcast(firsts), "shard").withColumn("slot", F.col("_rank") - F.col("_first"))
     return placed.select("doc_id", "size", "text_crc32", "shard", "slot")

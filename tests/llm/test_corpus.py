@@ -155,6 +155,16 @@ def test_shards_are_contiguous_and_even(docs, texts, none):
     assert sharding.assign_shards(none).count() == 0
 
 
+def test_shards_are_cut_exactly_at_any_total(spark):
+    draw, rows = random.Random(12), []
+    for total in (7, 10**10 + 3, 10**14 + 1, 2**62 - 1):
+        ends = sorted({draw.randrange(1, total) for _ in range(50)} | {total * i // 8 for i in range(9)} | {total * i // 8 + 1 for i in range(8)})
+        rows += [(low, high - low, total) for low, high in zip(ends, ends[1:])]
+    frame = spark.createDataFrame(rows, "before long, size long, total long")
+    for row in frame.withColumn("shard", sharding.shard_of("before", "size", "total", 8)).collect():
+        assert row.shard == min(8 * (2 * row.before + row.size) // (2 * row.total), 7)
+
+
 def test_toxicity_learns_from_labels(spark):
     draw = random.Random(8)
     clean, rude = [f"w{i}" for i in range(200)], ["gr8bad", "nastyx"]  # made-up words
