@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -21,10 +22,13 @@ HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][ -]?[0-9]", "phone"
 KINDS = [*PATTERNS, "term"]
 IP = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 TERM = r"\p{L}++"
-PIECE = r"(?:\p{L}++|\P{L}++){1,64}+"
+ADDRESS = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]*+@[A-Za-z0-9.-]*+"  # also parts of one
 COMMON = 20_000
+SLOTS = 1 << 14
 CONTEXT_CHARS = 40
-DISCLOSURE = 0.8
+CANDIDATES = 3
+LEAST_BITS = 2.0
+RUN = 256
 SPAN = "array<struct<start:int,order:int,end:int,value:string>>"
 
 
@@ -32,9 +36,9 @@ def _matches(text: Column, pattern: str, order: int) -> Column:
     """Spans of a pattern's matches in text order; positions in code points, the end exclusive."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), lambda part: F.length(part))
-    # Each length is the gap before a match and the match; the running sum ends at the match's end.
+    # Each step is the gap before a match and the match; the running sum ends at the match's end.
     steps = F.zip_with(found, gaps, lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+    steps = F.filter(steps, lambda s: s["value"].isNotNull())
 
     def extend(done: Column, step: Column) -> Column:
         start = done["at"] + step["gap"]
@@ -42,7 +46,14 @@ def _matches(text: Column, pattern: str, order: int) -> Column:
         span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), step["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    return F.aggregate(F.filter(steps, lambda s: s["value"].isNotNull()), none, extend, lambda done: done["spans"])
+    def run(done: Column, part: Column) -> Column:
+        none = F.struct(done["at"].alias("at"), F.array().cast(SPAN).alias("spans"))
+        return F.aggregate(part, none, extend, lambda end: F.struct(end["at"].alias("at"), F.concat(done["runs"], F.array(end["spans"])).alias("runs")))
+
+    # Spans grow in runs, so that a match copies those of its run and not all earlier ones.
+    parts = F.transform(F.sequence(F.lit(0), F.floor(F.size(steps) / RUN).cast("int")), lambda i: F.slice(steps, i * RUN + 1, RUN))
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("runs"))
+    return F.aggregate(parts, begin, run, lambda done: F.flatten(done["runs"]))
 
 
 def _luhn(digits: Column) -> Column:
@@ -89,91 +100,114 @@ def _replaced(text: Column, spans: Column, by: Callable[[Column], Column]) -> Co
     return F.aggregate(spans, begin, replace, finish)
 
 
-def _contexts(found: DataFrame) -> DataFrame:
-    """entity and term for each row of found and each term near an identifier in it."""
-    text = F.col("text")
-    row = F.monotonically_increasing_id().alias("_row")
-    spans = found.select(row, "text", F.explode("base").alias("s"))
-    # A character more on either side tells whether the outermost word is whole.
-    low = F.greatest(F.col("s.start") - CONTEXT_CHARS - 1, F.lit(0))
-    left = F.substring(text, low + 1, F.col("s.start") - low)
-    right = F.substring(text, F.col("s.end") + 1, F.lit(CONTEXT_CHARS + 1))
-    left = F.when(F.length(left) > CONTEXT_CHARS, F.regexp_replace(left, r"^\p{L}+", "")).otherwise(left)
-    right = F.when(F.length(right) > CONTEXT_CHARS, F.regexp_replace(right, r"\p{L}++$", "")).otherwise(right)
-    near = F.explode(_terms(F.concat_ws(" ", left, right))).alias("term")
-    return spans.select("_row", F.lower("s.value").alias("entity"), near).distinct().drop("_row")
+def _contexts(text: Column, spans: Column) -> Column:
+    """The different pairs of an entity and a term that stands near it, for the identifiers in a text."""
+
+    def near(span: Column) -> Column:
+        # A character more on either side tells whether the outermost word is whole.
+        low = F.greatest(span["start"] - CONTEXT_CHARS - 1, F.lit(0))
+        left = F.substring(text, low + 1, span["start"] - low)
+        right = F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS + 1))
+        left = F.when(F.length(left) > CONTEXT_CHARS, F.regexp_replace(left, r"^\p{L}+", "")).otherwise(left)
+        right = F.when(F.length(right) > CONTEXT_CHARS, F.regexp_replace(right, r"\p{L}++$", "")).otherwise(right)
+        entity = F.lower(span["value"])
+        terms = F.transform(_words(F.concat_ws(" ", left, right)), F.lower)
+        return F.transform(terms, lambda term: F.struct(entity.alias("entity"), term.alias("term")))
 
+    return F.array_distinct(F.flatten(F.transform(spans, near)))
 
-def _terms(text: Column) -> Column:
-    """The different words of text in lower case."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower))
 
+def _words(text: Column) -> Column:
+    """The different words of text as written, without those in emails, whose parts are no words of it."""
+    bare = F.when(text.contains("@"), F.regexp_replace(text, ADDRESS, " ")).otherwise(text)
+    return F.array_distinct(F.regexp_extract_all(bare, F.lit(TERM), F.lit(0)))
 
-def _telling_terms(contexts: DataFrame, entities: DataFrame, frequency: DataFrame, rows: int) -> DataFrame:
+
+def _telling_terms(pairs: DataFrame, entities: DataFrame, frequency: DataFrame, rows: int) -> DataFrame:
     """Terms that give away an entity.
 
-    The information that a term carries about an entity is their pointwise mutual information, from
-    the numbers of documents that have the entity, the term, and the term beside the entity. A term
-    tells too much once this reaches DISCLOSURE of the entity's own information content. This judges
-    entities seen once as well: a rare word beside them tells much, a common one little.
+    Counted are the documents that have the entity, the term, and the term beside the entity. A term
+    tells too much once it leaves no more than CANDIDATES to choose from, which is at least LEAST_BITS
+    of information about the entity. Neither depends on the size of the corpus. This judges entities
+    seen once as well: a rare word beside them tells much, one that many documents use tells little.
     """
-    pairs = contexts.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both"))
+    pairs = pairs.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both"))
     known = pairs.join(entities, "entity").join(frequency, "term")
-    # Share of the term's documents where it stands beside the entity. One more document, which has the
-    # entity as often as any other does, keeps chance meetings in small corpora from looking certain.
-    certainty = (F.col("both") + F.col("seen") / rows) / (F.col("uses") + 1)
-    content = F.log(F.greatest(F.lit(2.0), rows / F.col("seen")))
-    return known.where((F.log(certainty) + content) / content >= DISCLOSURE).select("term").distinct()
+    # One more document, which has the entity as often as any other does, tempers terms seen once.
+    chance = F.col("seen") / rows
+    certainty = (F.col("both") + chance) / (F.col("uses") + 1)
+    tells = (certainty * CANDIDATES >= 1) & (F.log2(certainty / chance) >= LEAST_BITS)
+    return known.where(tells).select("term").distinct()
+
+
+def _slot(term: Column) -> Column:
+    return F.pmod(F.xxhash64(term), F.lit(64 * SLOTS))
+
+
+def _may_tell(telling: DataFrame, frequency: DataFrame) -> Callable[[Column], Column]:
+    """A test that every telling word passes, and few others do.
+
+    It is a table of SLOTS integers with a bit set for each telling term, whatever their number. Of
+    the COMMON commonest words, those that share a bit with a telling term are told apart by name.
+    """
+    slots = telling.select(_slot(F.col("term")).alias("s"))
+    slots = slots.groupBy(F.expr("int(s div 64)").alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, int(s % 64))")).alias("bits"))
+    filled = {row["at"]: row["bits"] for row in slots.collect()}  # SLOTS rows at most
+    table = F.from_json(F.lit(json.dumps([filled.get(i, 0) for i in range(SLOTS)])), "array<bigint>")
+
+    def has_bit(term: Column) -> Column:
+        slot = _slot(term)
+        return F.getbit(F.get(table, F.shiftright(slot, 6).cast("int")), F.pmod(slot, F.lit(64)).cast("int")) == 1
+
+    common = frequency.orderBy(F.desc("uses"), "term").limit(COMMON).select("term")
+    alike = [row["term"] for row in common.where(has_bit(F.col("term"))).join(telling, "term", "left_anti").collect()]
+    named = F.array(*map(F.lit, alike)).cast("array<string>")
+    return lambda word: has_bit(F.lower(word)) & ~F.array_contains(named, F.lower(word))
 
 
 def _occurrences(rows: DataFrame, telling: DataFrame, frequency: DataFrame) -> DataFrame:
-    """_key and terms: the spans of all telling terms in the texts of rows, wherever they stand.
+    """key and terms: the spans of all telling terms in the texts of rows, wherever they stand.
 
-    The commonest of the other words, which make up most of any text, are left out before the join.
+    Texts stay where they are read: only words that may be telling go to the join with those that are.
     """
-    common = frequency.join(telling, "term", "left_anti").orderBy(F.desc("uses"), "term").limit(COMMON).select("term")
-    # Pieces of a few words keep the running positions of long texts short.
-    pieces = rows.select("_key", F.explode(_matches(F.col("text"), PIECE, 0)).alias("p"))
-    words = pieces.select("_key", "p.start", "p.value", F.explode(_terms(F.col("p.value"))).alias("term"))
-    found = words.join(F.broadcast(common), "term", "left_anti").join(telling, "term")
-    places = F.filter(_matches(F.col("value"), TERM, len(PATTERNS)), lambda s: F.lower(s["value"]) == F.col("term"))
-    found = found.select("_key", "start", "term", F.explode(places).alias("s"))
-    start, end = (F.col("start") + F.col(f"s.{side}") for side in ("start", "end"))
-    span = F.struct(start.alias("start"), F.col("s.order").alias("order"), end.alias("end"), F.col("term").alias("value"))
-    return found.groupBy("_key").agg(F.collect_set(span).alias("terms"))
+    text, order = F.col("text"), len(PATTERNS)
+    listed = rows.withColumn("words", F.filter(_words(text), _may_tell(telling, frequency))).where(F.size("words") > 0)
+    spans = F.filter(_matches(text, TERM, order), lambda s: F.array_contains("words", s["value"]))
+    found = listed.select("key", F.explode(spans).alias("s")).withColumn("term", F.lower("s.value"))
+    return found.join(telling, "term").groupBy("key").agg(F.collect_list("s").alias("terms"))
 
 
 def _row_key() -> Column:
-    return F.xxhash64("doc_id", "text").alias("_key")
+    """Tells rows apart by doc_id and text; equal rows share a key."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text")).alias("key")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """All spans of personal data for each row of docs: _key, doc_id, base and spans.
+    """All spans of personal data for each row of docs: key, doc_id, base and spans.
 
     base holds direct identifiers, spans also every occurrence of terms that disclose one, in texts
-    without the identifier too. Null texts have none; repeated rows have equal spans. _key identifies
+    without the identifier too. Null texts have none; repeated rows have equal spans. key identifies
     the row's doc_id and text.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = rows.select(_row_key(), "doc_id", "text", identifiers(F.col("text")).alias("base"))
-    # Emails are blanked, as their parts are no words of the text; other identifiers have no letters.
-    emails = F.filter("base", lambda span: span["order"] == KINDS.index("email"))
-    blank = _replaced(F.col("text"), emails, lambda span: F.repeat(F.lit(" "), span["end"] - span["start"]))
-    found = found.withColumn("text", F.when(F.size(emails) > 0, blank).otherwise(F.col("text")))
-    # Only texts with identifiers are carried further; the others leave theirs behind.
-    slim = found.withColumn("text", F.when(F.size("base") > 0, F.col("text"))).checkpoint()
-    named = slim.where(F.size("base") > 0)
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(_row_key(), "doc_id", "text")
+    found = rows.select("key", "doc_id", "text", identifiers(F.col("text")).alias("base"))
+    near = F.when(F.size("base") > 0, _contexts(F.col("text"), F.col("base")))
+    slim = found.select("key", "doc_id", "base", near.alias("near")).checkpoint()
     values = F.array_distinct(F.transform("base", lambda span: F.lower(span["value"])))
-    entities = named.select(F.explode(values).alias("entity")).groupBy("entity").agg(F.count(F.lit(1)).alias("seen"))
-    frequency = found.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("uses")).checkpoint()
-    telling = _telling_terms(_contexts(named), entities, frequency, slim.count()).checkpoint()
-    joined = slim.drop("text")
+    entities = slim.select(F.explode(values).alias("entity")).groupBy("entity").agg(F.count(F.lit(1)).alias("seen"))
+    terms = F.array_distinct(F.transform(_words(F.col("text")), F.lower))
+    frequency = rows.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("uses")).checkpoint()
+    pairs = slim.select(F.explode("near").alias("p")).select("p.*")
+    telling = _telling_terms(pairs, entities, frequency, slim.count()).checkpoint()
+    slim = slim.select("key", "doc_id", "base")
     if telling.isEmpty():
-        return joined.select("_key", "doc_id", "base", F.col("base").alias("spans"))
-    joined = joined.join(_occurrences(found, telling, frequency), "_key", "left")
-    spans = F.array_sort(F.concat("base", F.coalesce("terms", F.array().cast(SPAN))))
-    return joined.select("_key", "doc_id", "base", spans.alias("spans"))
+        return slim.withColumn("spans", F.col("base"))
+    joined = slim.join(_occurrences(rows, telling, frequency), "key", "left")
+    emails = F.filter("base", lambda span: span["order"] == KINDS.index("email"))
+    apart = F.filter("terms", lambda t: ~F.exists(emails, lambda e: (e["start"] < t["end"]) & (t["start"] < e["end"])))
+    spans = F.array_sort(F.concat("base", F.array_distinct(F.coalesce(apart, F.array().cast(SPAN)))))
+    return joined.select("key", "doc_id", "base", spans.alias("spans"))
 
 
 def _written(spans: str) -> Column:
@@ -201,14 +235,15 @@ def redact(docs: DataFrame) -> DataFrame:
     """docs with identifiers replaced by their kind in brackets and disclosing terms by [TERM].
 
     Overlapping spans become one, named after the first. n_chars, if docs has it, follows the text.
+    All rows and columns stay, whatever their names; repeated rows are redacted alike, and null texts
+    stay null.
     """
-    spans = find_personal_data(docs).where(F.size("spans") > 0).select("_key", "spans").dropDuplicates(["_key"])
+    spans = find_personal_data(docs).where(F.size("spans") > 0).select("key", "spans").dropDuplicates(["key"])
+    # Each row travels in a struct, so its columns can't clash with those added here.
+    packed = docs.select(F.struct("*").alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    joined = packed.select("row", _row_key()).join(spans, "key", "left")
     names = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
-    joined = keyed.join(spans, "_key", "left")
-    text = _replaced(F.col("text"), F.col("spans"), lambda span: F.get(names, span["order"]))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(text)
-    clean = joined.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.length("text").cast("long"))
-    return clean.select(*docs.columns)
+    text = _replaced(F.col("row.text"), F.col("spans"), lambda span: F.get(names, span["order"]))
+    clean = joined.select("row", F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(text).alias("clean"))
+    fresh = {"text": F.col("clean"), "n_chars": F.length("clean").cast(docs.schema["n_chars"].dataType if "n_chars" in docs.columns else "long")}
+    return clean.select(*[fresh.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])

@@ -210,7 +210,7 @@ def _valid(kind, value):
 
 def test_identifiers_match_plain_patterns(spark, none):
     draw, parts = random.Random(6), ["a@b.c", "_x@", "1.2.3.4", ".5", "300", "4111 1111 1111 1111", "+1 (858) 555-0100", " ", "é", "-7", "@d.e-f."]
-    rows = [(i, "".join(draw.choices(parts, k=draw.randint(0, 12)))) for i in range(400)] + [(-1, None), (-2, "7" * 50000)]
+    rows = [(i, "".join(draw.choices(parts, k=draw.randint(0, 12)))) for i in range(400)] + [(-1, None), (-2, "7" * 50000), (-3, "a@b.c é 1.2.3.4\n" * 700)]
     got = by_id(privacy.report_personal_data(spark.createDataFrame(rows, "doc_id long, text string")))
     for doc_id, text in rows:
         spans = sorted((m.start(), order, f"{kind}:{m.start()}:{m.end()}") for order, (kind, p) in enumerate(PATTERNS.items()) for m in re.finditer(p, text or "") if _valid(kind, m[0]))
@@ -256,6 +256,21 @@ def test_terms_beside_identifiers_seen_once_are_judged(spark):
     assert clean[2002].text == "to [TERM] [PHONE] of" and all(clean[i].text == text for i, text in rows[:1000])
 
 
+def test_redaction_keeps_rows_and_columns_and_common_words(spark):
+    # Made-up addresses; the columns are named as those that the search adds.
+    rows = [(1, "write to a@b.org now", 20, "k", "s", "r"), (1, None, None, None, None, None), (1, "write to a@b.org now", 20, "k", "s", "r")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, n_chars int, key string, spans string, row string")
+    clean = privacy.redact(frame)
+    assert clean.schema == frame.schema
+    want = [(1, None, None, None, None, None)] + 2 * [(1, "write to [EMAIL] now", 20, "k", "s", "r")]
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted(want, key=str)
+    # A word that many documents use doesn't tell who is meant, however large the corpus.
+    rows = [(i, "harbour " * (i % 20 == 0) + "plain words") for i in range(1000)] + [(5000, "harbour one@example.com plain")]
+    for count in (1, 8):
+        many = spark.createDataFrame(rows + [(10_000 + i, "plain words") for i in range(1000 * count)], "doc_id long, text string")
+        assert privacy.redact(many).where("text like '%TERM%'").count() == 0
+
+
 def test_codec_equals_the_tokenizers_library(docs, texts, none):
     from tokenizers import Tokenizer
 
