@@ -32,9 +32,9 @@ RUN = 256
 SPAN = "array<struct<start:int,order:int,end:int,value:string>>"
 
 
-def _matches(text: Column, pattern: str, order: int) -> Column:
+def _matches(text: Column, pattern: Column, order: int) -> Column:
     """Spans of a pattern's matches in text order; positions in code points, the end exclusive."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), lambda part: F.length(part))
     # Each step is the gap before a match and the match; the running sum ends at the match's end.
     steps = F.zip_with(found, gaps, lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
@@ -76,7 +76,7 @@ def identifiers(text: Column) -> Column:
         "phone": lambda span: F.length(digits(span)).between(9, 15),
     }
     every = [
-        F.when(text.rlike(HINTS[kind]), F.filter(_matches(text, pattern, order), valid[kind])).otherwise(
+        F.when(text.rlike(HINTS[kind]), F.filter(_matches(text, F.lit(pattern), order), valid[kind])).otherwise(
             F.array().cast(SPAN)
         )
         for order, (kind, pattern) in enumerate(PATTERNS.items())
@@ -170,10 +170,15 @@ def _occurrences(rows: DataFrame, telling: DataFrame, frequency: DataFrame) -> D
 
     Texts stay where they are read: only words that may be telling go to the join with those that are.
     """
-    text, order = F.col("text"), len(PATTERNS)
-    listed = rows.withColumn("words", F.filter(_words(text), _may_tell(telling, frequency))).where(F.size("words") > 0)
-    spans = F.filter(_matches(text, TERM, order), lambda s: F.array_contains("words", s["value"]))
-    found = listed.select("key", F.explode(spans).alias("s")).withColumn("term", F.lower("s.value"))
+    text, may_tell = F.col("text"), _may_tell(telling, frequency)
+
+    def places(words: Column) -> Column:
+        any_word = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(words, "|"), F.lit(r")(?!\p{L})"))
+        return F.when(F.size(words) > 0, _matches(text, any_word, len(PATTERNS)))
+
+    # As a lambda's argument the list of words is made once for each text, and not wherever it is used.
+    spans = F.transform(F.array(F.filter(_words(text), may_tell)), places)
+    found = rows.select("key", F.explode(F.get(spans, F.lit(0))).alias("s")).withColumn("term", F.lower("s.value"))
     return found.join(telling, "term").groupBy("key").agg(F.collect_list("s").alias("terms"))
 
 
