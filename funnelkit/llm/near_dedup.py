@@ -81,7 +81,7 @@ def _sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
 
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, set_key (a digest of the shingle set, null if empty), sketch and bands."""
+    """doc_id, text_hash, n_shingles, set_key (a digest of the shingle set, null if empty), sketch and bands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -96,15 +96,16 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
             bands = [key[full].view(np.int64) for key, full in zip(keys, filled)]
             columns = [
                 batch["doc_id"],
+                batch["text_hash"],
                 pa.array(sizes, pa.int64()),
                 pa.array([_set_key(s) if len(s) else None for s in sets], pa.binary()),
                 pa.array([row.tobytes() for row in rows], pa.binary()),
                 pa.array(bands, pa.list_(pa.int64())),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "sketch", "bands"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "n_shingles", "set_key", "sketch", "bands"])
 
-    schema = "doc_id long, n_shingles long, set_key binary, sketch binary, bands array<long>"
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    schema = "doc_id long, text_hash long, n_shingles long, set_key binary, sketch binary, bands array<long>"
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(run, schema)
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -122,21 +123,30 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return found.join(wanted, "set_key", "left_semi").groupBy("set_key").agg(F.any_value("shingles").alias("shingles"))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) of set keys whose sketches may be similar enough and whose full sets are."""
+def _likely(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) of set keys whose sketches leave it open that they are similar enough."""
 
     @F.pandas_udf("boolean")
     def may_link(sa: pd.Series, sb: pd.Series, na: pd.Series, nb: pd.Series) -> pd.Series:
         a, b = (np.frombuffer(b"".join(s), np.uint16).reshape(-1, REGISTERS) for s in (sa, sb))
         return pd.Series(_may_link(*estimate(a, b, na.to_numpy(), nb.to_numpy()), similarity))
 
-    sides = [sets.select(*[F.col(old).alias(f"{old}_{side}") for old in sets.columns]) for side in "ab"]
-    both = pairs.join(sides[0], F.col("a") == F.col("set_key_a")).join(sides[1], F.col("b") == F.col("set_key_b"))
-    both = both.where(may_link("sketch_a", "sketch_b", F.size("shingles_a"), F.size("shingles_b")))
+    both = _with_both(pairs, sets.select("set_key", "sketch", "n_shingles"))
+    return both.where(may_link("sketch_a", "sketch_b", "n_shingles_a", "n_shingles_b")).select("a", "b")
+
+
+def _confirmed(pairs: DataFrame, full: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) of set keys whose full sets are similar enough."""
+    both = _with_both(pairs, full.select("set_key", "shingles"))
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return both.where(_similar(shared, F.size("shingles_a") + F.size("shingles_b") - shared, similarity)).select("a", "b")
 
 
+def _with_both(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    sides = [sets.select(*[F.col(old).alias(f"{old}_{side}") for old in sets.columns]) for side in "ab"]
+    return pairs.join(sides[0], F.col("a") == F.col("set_key_a")).join(sides[1], F.col("b") == F.col("set_key_b"))
+
+
 def _similar(shared: Column, united: Column, similarity: float) -> Column:
     """shared / united >= similarity in whole percents, without rounding."""
     return 100 * shared.cast("long") >= round(100 * similarity) * united.cast("long")
@@ -164,13 +174,30 @@ def _shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarra
     return counts.astype(np.int64)
 
 
+def _forest(linked: np.ndarray) -> tuple[list[int], list[int]]:
+    """Rows and columns of links that connect all that linked connects, fewer than rows and columns together."""
+    new = [np.ones(side, bool) for side in linked.shape]
+    ends: tuple[list[int], list[int]] = ([], [])
+    for start in np.flatnonzero(linked.any(1)):
+        stack = [(0, int(start))] if new[0][start] else []
+        new[0][start] = False
+        while stack:
+            side, at = stack.pop()
+            found = np.flatnonzero((linked[:, at] if side else linked[at]) & new[1 - side])
+            new[1 - side][found] = False
+            ends[side].extend([at] * len(found))
+            ends[1 - side].extend(found.tolist())
+            stack.extend((1 - side, other) for other in found.tolist())
+    return ends
+
+
 def _left_over(crowded: DataFrame, full: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
     """Links between components that still share a bucket after the comparison with hubs.
 
     Members of all buckets with one first hub form a group, so that a family of near-copies is one
     group and not one for each band. Groups are dealt into blocks of about BLOCK members, and each two
-    blocks are compared on the full sets inside one task. It returns one link for a member and each
-    component that it links to, which is all that components need.
+    blocks are compared on the full sets inside one task. It returns no more links than there are
+    components in the two blocks, which is all that it takes to connect them.
     """
     named = crowded.join(labels, F.col("set_key") == F.col("vertex"), "left")
     named = named.withColumn("component", F.coalesce("component", "set_key")).drop("vertex")
@@ -199,9 +226,12 @@ def _left_over(crowded: DataFrame, full: DataFrame, labels: DataFrame, similarit
             sizes = [np.array([len(s) for s in side]) for side in sets]
             united = sizes[0][:, None] + sizes[1] - shared
             linked = (codes[0][:, None] != codes[1]) & (100 * shared >= round(100 * similarity) * united)
+            # Members of a component are one end, so each side has as many ends as it has components.
             x, y = np.nonzero(linked)
-            _, one = np.unique(x * len(names) + codes[1][y], return_index=True)
-            found = [[side[i] for i in at[one]] for side, at in zip(keys, (x, y))]
+            between = np.zeros((len(names), len(names)), bool)
+            between[codes[0][x], codes[1][y]] = True
+            named = [*names]
+            found = [[named[i] for i in side] for side in _forest(between)]
             yield pa.RecordBatch.from_arrays([pa.array(f, pa.binary()) for f in found], ["a", "b"])
 
     return pairs.mapInArrow(run, "a binary, b binary")
@@ -220,6 +250,11 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.
     of their own; buckets that this joins into one component, as groups of copies do, are finished.
     Members with too many shingles of their own to link with any other are left out before that.
     """
+    return _judged(docs, words, similarity).drop("text_hash")
+
+
+def _judged(docs: DataFrame, words: int, similarity: float) -> DataFrame:
+    """The result of `find_near_duplicates`, with a hash of each row's text."""
     ensure_checkpoint_dir(docs.sparkSession)
     base = sketches(docs, words).checkpoint()
     sets = base.where("set_key is not null").groupBy("set_key")
@@ -229,8 +264,8 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     members = members.join(shared, "bucket").checkpoint()
 
-    wanted = sets.join(members, "set_key", "left_semi").select("set_key", "first_id", "sketch")
-    full = _full_sets(docs, wanted, words).join(wanted.select("set_key", "sketch"), "set_key").checkpoint()
+    wanted = sets.join(members, "set_key", "left_semi").select("set_key", "first_id")
+    full = _full_sets(docs, wanted, words).checkpoint()
     crowded = members.where(F.col("members") > HUBS + 1)
     counted = full.join(crowded, "set_key", "left_semi").select("set_key", F.explode("shingles").alias("shingle"))
     own = counted.groupBy("shingle").agg(F.min("set_key").alias("set_key"), F.count(F.lit(1)).alias("n")).where("n = 1")
@@ -245,7 +280,8 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.
     hubs = members.withColumn("_rank", rank).where(F.col("_rank") <= HUBS)
     hubs = hubs.select("bucket", F.col("set_key").alias("hub"), "_rank").checkpoint()
     pairs = members.join(hubs, "bucket").where("set_key <> hub").select(*_ordered("set_key", "hub")).distinct()
-    links = _confirmed(pairs, full, similarity).checkpoint()
+    likely = _likely(pairs, sets, similarity).checkpoint()
+    links = _confirmed(likely, full, similarity).checkpoint()
     labels = connected_components(links)
 
     crowded = crowded.join(hubs.where("_rank = 1"), "bucket").select("bucket", "set_key", "hub")
@@ -258,12 +294,26 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.
     linked = grouped.join(smallest, "component").select("set_key", "_smallest")
     first = sets.select("set_key", "first_id").join(linked, "set_key", "left")
     first = first.select("set_key", F.coalesce("_smallest", "first_id").alias("_first"))
-    judged = base.select("doc_id", "n_shingles", "set_key").join(first, "set_key", "left")
+    judged = base.select("doc_id", "text_hash", "n_shingles", "set_key").join(first, "set_key", "left")
     judged = judged.withColumn("component_id", F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("_first")))
-    return judged.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    return judged.select("doc_id", "text_hash", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """docs without the near-duplicates of a document with a smaller doc_id; columns unchanged."""
-    dropped = find_near_duplicates(docs, words, similarity).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """docs without the near-duplicates of a document with a smaller doc_id; columns unchanged.
+
+    Rows that share a doc_id are judged by their own texts, and one of those with the same text stays.
+    A null doc_id counts as the largest; a group without any other stays whole. Texts without words
+    stay, as they are like no other.
+    """
+    judged = _judged(docs, words, similarity).checkpoint()
+    keys = ["doc_id", "text_hash"]
+    dropped = judged.where(~F.col("kept")).select(*[F.col(key).alias(f"no_{key}") for key in keys])
+    # Each row travels in a struct, so its columns can't clash with those added here.
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    gone = F.col("doc_id").eqNullSafe(F.col("no_doc_id")) & (F.col("text_hash") == F.col("no_text_hash"))
+    rows = rows.join(dropped, gone, "left_anti")
+    repeated = judged.where("kept and doc_id is not null").groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    if not repeated.isEmpty():  # else whole texts would be shuffled for nothing
+        rows = rows.dropDuplicates(keys)
+    return rows.select(*[F.col("row").getField(c).alias(c) for c in docs.columns])

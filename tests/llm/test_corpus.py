@@ -344,6 +344,15 @@ def test_near_duplicates_match_all_pairs(docs, texts, none):
     assert near_dedup.find_near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_are_dropped_by_row(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, text, "a", 0), (2, text + " x", "a", 0), (2, "another text", "a", 0), (3, "third", "a", 0), (3, "third", "a", 0)]
+    rows += [(None, text, "a", 0), (None, None, "a", 0), (4, None, "a", 0), (5, "", "a", 0), (6, "", None, 0)]
+    kept = near_dedup.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, set_key string, kept int"))
+    want = [rows[i] for i in (0, 2, 3, 6, 7, 8, 9)]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(want, key=str)
+
+
 def test_pipeline_runs_every_stage(spark, tmp_path):
     import corpus_pipeline
 
