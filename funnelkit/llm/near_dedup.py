@@ -29,6 +29,7 @@ BAND_REGISTERS = 5
 BANDS = REGISTERS // BAND_REGISTERS
 HUBS = 4
 BLOCK = 256
+BATCH_BYTES = 1 << 20  # of text at once; the arrays made of it take some fifty times as much
 MARGIN = 5.0  # standard deviations by which an estimate may fall short before a pair is dropped
 
 
@@ -84,7 +85,7 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
     """doc_id, text_hash, n_shingles, set_key (a digest of the shingle set, null if empty), sketch and bands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, most=BATCH_BYTES):
             sets = [*_sets(batch, words)]
             sizes = np.array([len(s) for s in sets])
             rows = _registers(np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes), len(sets))
@@ -112,7 +113,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """set_key and the sorted shingle hashes of one document for each row of wanted (set_key, first_id)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, most=BATCH_BYTES):
             sets = [*_sets(batch, words)]
             shingles = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array(map(_set_key, sets), pa.binary()), shingles], ["set_key", "shingles"])
@@ -124,22 +125,31 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
 
 
 def _likely(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) of set keys whose sketches leave it open that they are similar enough."""
+    """The pairs (a, b) of set keys whose sketches leave it open that they are similar enough, and the estimate."""
 
-    @F.pandas_udf("boolean")
-    def may_link(sa: pd.Series, sb: pd.Series, na: pd.Series, nb: pd.Series) -> pd.Series:
+    @F.pandas_udf("double")
+    def likeness(sa: pd.Series, sb: pd.Series, na: pd.Series, nb: pd.Series) -> pd.Series:
         a, b = (np.frombuffer(b"".join(s), np.uint16).reshape(-1, REGISTERS) for s in (sa, sb))
-        return pd.Series(_may_link(*estimate(a, b, na.to_numpy(), nb.to_numpy()), similarity))
+        found, used = estimate(a, b, na.to_numpy(), nb.to_numpy())
+        return pd.Series(np.where(_may_link(found, used, similarity), found, -1.0))
 
     both = _with_both(pairs, sets.select("set_key", "sketch", "n_shingles"))
-    return both.where(may_link("sketch_a", "sketch_b", "n_shingles_a", "n_shingles_b")).select("a", "b")
+    found = likeness("sketch_a", "sketch_b", "n_shingles_a", "n_shingles_b").alias("likeness")
+    return both.select("a", "b", found).where("likeness >= 0")
 
 
 def _confirmed(pairs: DataFrame, full: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) of set keys whose full sets are similar enough."""
+    """Rows of pairs whose set keys a and b stand for sets that are similar enough in full."""
     both = _with_both(pairs, full.select("set_key", "shingles"))
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return both.where(_similar(shared, F.size("shingles_a") + F.size("shingles_b") - shared, similarity)).select("a", "b")
+    return both.where(_similar(shared, F.size("shingles_a") + F.size("shingles_b") - shared, similarity)).select(*pairs.columns)
+
+
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """labels (vertex, component) after joining the components that links (a, b) name."""
+    into = connected_components(links).select(F.col("vertex").alias("component"), F.col("component").alias("_into"))
+    merged = labels.join(into, "component", "left")
+    return merged.select("vertex", F.coalesce("_into", "component").alias("component")).checkpoint()
 
 
 def _with_both(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -152,10 +162,6 @@ def _similar(shared: Column, united: Column, similarity: float) -> Column:
     return 100 * shared.cast("long") >= round(100 * similarity) * united.cast("long")
 
 
-def _ordered(a: str, b: str) -> list[Column]:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
-
-
 def _shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """Sizes of the intersections of each set on the left with each on the right."""
     flat = [np.concatenate(sets) for sets in (left, right)]
@@ -279,15 +285,20 @@ def _judged(docs: DataFrame, words: int, similarity: float) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy("n_own", "set_key"))
     hubs = members.withColumn("_rank", rank).where(F.col("_rank") <= HUBS)
     hubs = hubs.select("bucket", F.col("set_key").alias("hub"), "_rank").checkpoint()
-    pairs = members.join(hubs, "bucket").where("set_key <> hub").select(*_ordered("set_key", "hub")).distinct()
+    pairs = members.join(hubs, "bucket").where("set_key <> hub")
+    pairs = pairs.select(F.col("set_key").alias("a"), F.col("hub").alias("b")).distinct()
     likely = _likely(pairs, sets, similarity).checkpoint()
-    links = _confirmed(likely, full, similarity).checkpoint()
-    labels = connected_components(links)
+    # One link is enough to place a member, so the likeliest goes first, and pairs that it joins need no other.
+    likeliest = likely.groupBy("a").agg(F.max_by("b", "likeness").alias("b"))
+    labels = members.select(F.col("set_key").alias("vertex"), F.col("set_key").alias("component")).distinct()
+    labels = _merged(labels, _confirmed(likeliest, full, similarity))
+    sides = [labels.select(F.col("vertex").alias(end), F.col("component").alias(f"part_{end}")) for end in "ab"]
+    apart = likely.join(sides[0], "a").join(sides[1], "b").where("part_a <> part_b")
+    links = _confirmed(apart.select("a", "b", "part_a", "part_b"), full, similarity)
+    labels = _merged(labels, links.select(F.col("part_a").alias("a"), F.col("part_b").alias("b")))
 
     crowded = crowded.join(hubs.where("_rank = 1"), "bucket").select("bucket", "set_key", "hub")
-    more = _left_over(crowded, full, labels, similarity).checkpoint()
-    if not more.isEmpty():
-        labels = connected_components(links.union(more))
+    labels = _merged(labels, _left_over(crowded, full, labels, similarity))
 
     grouped = sets.select("set_key", "first_id").join(labels, F.col("set_key") == F.col("vertex"))
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("_smallest"))

@@ -25,8 +25,10 @@ def mixed(values: np.ndarray) -> np.ndarray:
 _BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64) * _ODD[0])
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about BATCH_BYTES of text, a longer text alone; nulls become empty."""
+def small_batches(
+    batches: Iterator[pa.RecordBatch], column: str = "text", most: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `most` bytes of text, a longer text alone; nulls become empty."""
     for batch in batches:
         at = batch.schema.get_field_index(column)
         batch = batch.set_column(at, column, batch[column].fill_null(""))
@@ -34,7 +36,7 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> It
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + BATCH_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
             yield batch.slice(start, stop - start)
             start = stop
 
