@@ -45,9 +45,12 @@ class Activity:
     contacts: DataFrame
 
 
-def activity_summaries(sources: Sources, cfg: ExperimentConfig) -> Activity:
+def activity_summaries(sources: Sources, cfg: ExperimentConfig, offers: DataFrame | None = None) -> Activity:
+    """All summaries; offers may come from stored results instead of the clicks."""
+    if offers is None:
+        offers = offer_activity(sources.click_events, sources.staged_events, sources.account_keys, cfg)
     return Activity(
-        offers=offer_activity(sources.click_events, sources.staged_events, sources.account_keys, cfg),
+        offers=offers,
         revenue=unit_revenue(sources.revenue_lines, sources.listed_products, cfg),
         contacts=contact_flags_by_unit(sources.care_contacts, cfg),
     )

@@ -8,6 +8,7 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from funnelkit.sources import Sources, read_sources
 from funnelkit.spec import UPSELL_SCREEN_TEST, ExperimentConfig, ExperimentSpec, load_config
@@ -26,6 +27,9 @@ class Run:
 
 
 def load_run(spark: SparkSession, root: str, spec: ExperimentSpec = UPSELL_SCREEN_TEST) -> Run:
+    """Inputs and settings of a run. Without a date of its own it runs as of the session's current date."""
+    if spec.as_of is None:
+        spec = spec.with_as_of(spark.range(1).select(F.current_date()).first()[0])
     sources = read_sources(spark, root)
     return Run(spark, root, sources, load_config(sources, spec))
 

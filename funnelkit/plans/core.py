@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelkit.operators import activity, cohort, funnel, report
 from funnelkit.operators.cohort import COHORT_KEY
-from funnelkit.plans.context import load_run
+from funnelkit.plans.context import Run, dataset_dir, load_run
+from funnelkit.plans.storage import PublishedTable
 
 
 def assigned_units(spark: SparkSession, root: str) -> DataFrame:
@@ -105,9 +106,21 @@ def contact_indicators(spark: SparkSession, root: str) -> DataFrame:
     return _stage(spark, root, "contact_review_flag", "contact_nonreview_flag", "contact_any_flag")
 
 
+def unit_funnel_table(run: Run) -> PublishedTable:
+    """Where the user-level funnel of an experiment is published."""
+    subtypes = "".join(f"{column} int, " for column, _, _ in run.cfg.spec.subtypes)
+    schema = (
+        f"unit_id long, variant string, tier string, age_segment string, tenure string, view_flag int, confirm_flag int, {subtypes}"
+        f"base_product_price int, adjusted_confirm_flag {funnel.WEIGHT_TYPE}, pm_inc_rev int, complete_flag int, purchase_flag int, "
+        f"funnel_revenue {funnel.MONEY_TYPE}, contact_review_flag int, contact_nonreview_flag int, contact_any_flag int"
+    )
+    return PublishedTable(run.spark, dataset_dir(run.spark, run.root, f"unit_funnel_{run.cfg.spec.experiment_id}"), schema)
+
+
 def unit_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Compute the user-level funnel, publish it in place of the last one, and return it as stored."""
     run = load_run(spark, root)
-    return funnel.unit_funnel(run.sources, run.cfg)
+    return unit_funnel_table(run).replace(funnel.unit_funnel(run.sources, run.cfg))
 
 
 def _funnel(spark: SparkSession, root: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from funnelkit.operators import checks, funnel, report
 from funnelkit.operators.cohort import COHORT_KEY
-from funnelkit.plans.context import dataset_dir, load_run
-from funnelkit.plans.storage import latest_version, next_version_path, version_path, write_partitions
+from funnelkit.plans.context import Run, dataset_dir, load_run
+from funnelkit.plans.storage import PublishedTable, latest_version, next_version_path, version_path
 from funnelkit.spec import UPSELL_SCREEN_TEST
 
 UPSERT_VALUES = [
@@ -20,20 +20,28 @@ UPSERT_VALUES = [
 ]
 
 
-def refresh_report(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
-    """Compute the flagship report with assignments up to the day before `as_of`, store it as
-    that date's snapshot (replacing only that date's partition) and return the stored rows.
+def snapshots(run: Run) -> PublishedTable:
+    """Where the report of each date is kept."""
+    counts = ("total_users", "viewed", "confirmed", "purchased", *report.CONTACT_MEASURES[:3])
+    measures = ", ".join(f"{name} {'long' if name in counts else 'double'}" for name in report.MEASURES)
+    dimensions = ", ".join(f"{name} string" for name in report.DIMENSIONS)
+    path = dataset_dir(run.spark, run.root, "funnel_report_by_date")
+    return PublishedTable(run.spark, path, f"as_of date, {dimensions}, {measures}", "as_of")
+
+
+def refresh_report(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Compute the flagship report with assignments up to the day before `as_of` (today by
+    default), store it as that date's snapshot, also where it is empty, and return the stored rows.
     The run stops first if the reference tables are inconsistent."""
     run = load_run(spark, root, UPSELL_SCREEN_TEST.with_as_of(as_of))
     s = run.sources
     checks.require_consistent_reference(
         checks.offer_rules_check(s.experiment_variants, s.offer_rules, s.tier_prices, s.support_queues, run.cfg.spec.experiment_id)
     )
+    as_of = run.cfg.spec.as_of_date
     rows = report.funnel_report(funnel.funnel_rows(s, run.cfg)).withColumn("as_of", F.lit(as_of))
-    path = dataset_dir(spark, root, "funnel_report_snapshots")
-    write_partitions(rows, path, ["as_of"])
-    stored = spark.read.schema(rows.schema).parquet(path).where(F.col("as_of") == F.lit(as_of))
-    return stored.select("as_of", *[c for c in rows.columns if c != "as_of"]).orderBy(*report.REPORT_ORDER)
+    stored = snapshots(run).replace(rows, [as_of]).where(F.col("as_of") == F.lit(as_of))
+    return stored.orderBy(*report.REPORT_ORDER)
 
 
 def funnel_report_refresh(spark: SparkSession, root: str) -> DataFrame:
