@@ -27,11 +27,11 @@ def shared_key_edges(account_keys: DataFrame) -> DataFrame:
     return pairs.join(shared.select("account_key"), "account_key", "left_semi")
 
 
-def propagate_min_labels(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def propagate_min_labels(edges: DataFrame) -> DataFrame:
     """(unit_id, label) with label the smallest user id reachable through shared keys."""
     edges = edges.checkpoint()
     labels = edges.select("unit_id").distinct().withColumn("label", F.col("unit_id")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         key_min = edges.join(labels, "unit_id", "inner").groupBy("account_key").agg(F.min("label").alias("m"))
         hop = edges.join(key_min, "account_key", "inner").groupBy("unit_id").agg(F.min("m").alias("label"))
         jumped = hop.alias("u").join(hop.alias("l"), F.col("u.label") == F.col("l.unit_id"), "left")
@@ -49,7 +49,6 @@ def propagate_min_labels(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         labels = updated
         if changed == 0:
             return labels
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
 
 
 def shared_key_components(account_keys: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import re
@@ -26,10 +27,15 @@ class Run:
     cfg: ExperimentConfig
 
 
+def current_date(spark: SparkSession) -> dt.date:
+    """Today in the session's time zone."""
+    return spark.range(1).select(F.current_date()).first()[0]
+
+
 def load_run(spark: SparkSession, root: str, spec: ExperimentSpec = UPSELL_SCREEN_TEST) -> Run:
     """Inputs and settings of a run. Without a date of its own it runs as of the session's current date."""
     if spec.as_of is None:
-        spec = spec.with_as_of(spark.range(1).select(F.current_date()).first()[0])
+        spec = spec.with_as_of(current_date(spark))
     sources = read_sources(spark, root)
     return Run(spark, root, sources, load_config(sources, spec))
 
@@ -44,13 +50,17 @@ def output_root(spark: SparkSession) -> str:
     return os.path.join(warehouse, "funnelkit")
 
 
-def dataset_dir(spark: SparkSession, root: str, table: str) -> str:
-    """Location of a persisted table derived from the inputs under `root`. The input folder's
-    name and a digest of its full path keep tables of different input sets apart."""
+def input_tag(root: str) -> str:
+    """A folder name for what is derived from the inputs under `root`: the input folder's name, and a
+    digest of its full path that keeps folders of one name apart."""
     folder = root.rstrip("/")
     name = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(folder)) or "inputs"
-    tag = f"{name}-{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
-    return os.path.join(output_root(spark), tag, table)
+    return f"{name}-{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
+
+
+def dataset_dir(spark: SparkSession, root: str, table: str) -> str:
+    """Location of a persisted table derived from the inputs under `root`."""
+    return os.path.join(output_root(spark), input_tag(root), table)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -12,6 +12,7 @@ from funnelkit.operators import activity, cohort, funnel, report
 from funnelkit.operators.cohort import COHORT_KEY
 from funnelkit.plans.context import Run, dataset_dir, load_run
 from funnelkit.plans.storage import PublishedTable
+from funnelkit.spec import ExperimentSpec
 
 
 def assigned_units(spark: SparkSession, root: str) -> DataFrame:
@@ -106,15 +107,20 @@ def contact_indicators(spark: SparkSession, root: str) -> DataFrame:
     return _stage(spark, root, "contact_review_flag", "contact_nonreview_flag", "contact_any_flag")
 
 
-def unit_funnel_table(run: Run) -> PublishedTable:
-    """Where the user-level funnel of an experiment is published."""
-    subtypes = "".join(f"{column} int, " for column, _, _ in run.cfg.spec.subtypes)
-    schema = (
+def funnel_schema(spec: ExperimentSpec) -> str:
+    """Columns and types of the user-level funnel."""
+    subtypes = "".join(f"{column} int, " for column, _, _ in spec.subtypes)
+    return (
         f"unit_id long, variant string, tier string, age_segment string, tenure string, view_flag int, confirm_flag int, {subtypes}"
         f"base_product_price int, adjusted_confirm_flag {funnel.WEIGHT_TYPE}, pm_inc_rev int, complete_flag int, purchase_flag int, "
         f"funnel_revenue {funnel.MONEY_TYPE}, contact_review_flag int, contact_nonreview_flag int, contact_any_flag int"
     )
-    return PublishedTable(run.spark, dataset_dir(run.spark, run.root, f"unit_funnel_{run.cfg.spec.experiment_id}"), schema)
+
+
+def unit_funnel_table(run: Run) -> PublishedTable:
+    """Where the user-level funnel of an experiment is published."""
+    path = dataset_dir(run.spark, run.root, f"unit_funnel_{run.cfg.spec.experiment_id}")
+    return PublishedTable(run.spark, path, funnel_schema(run.cfg.spec))
 
 
 def unit_funnel(spark: SparkSession, root: str) -> DataFrame:

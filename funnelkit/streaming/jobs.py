@@ -33,7 +33,7 @@ from funnelkit.operators.activity import (
     user_keys,
 )
 from funnelkit.operators.cohort import cohort_units, experiment_cohort
-from funnelkit.plans.context import checkpoint_root, dataset_dir, load_run
+from funnelkit.plans.context import checkpoint_root, dataset_dir, input_tag, load_run
 from funnelkit.plans.storage import committed_versions, exists, latest_version, remove_path, version_path
 from funnelkit.sources import schema_of, table_path
 
@@ -50,8 +50,7 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
 
 
 def _checkpoint(spark: SparkSession, root: str, job: str) -> str:
-    tag = os.path.basename(os.path.normpath(root))
-    return os.path.join(checkpoint_root(spark), "streaming", tag, job)
+    return os.path.join(checkpoint_root(spark), "streaming", input_tag(root), job)
 
 
 def _run_until_caught_up(writer) -> None:
