@@ -5,7 +5,8 @@ from __future__ import annotations
 import hashlib
 import heapq
 import json
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -67,9 +68,9 @@ class Codec(dict):
     def clear(self) -> None:
         """Forgets all words but the special tokens."""
         super().clear()
-        self.update((content, (i,)) for content, i in self.special.items())
+        self.update((content, _packed([i])) for content, i in self.special.items())
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> bytes:
         self.learn([word])
         return self[word]
 
@@ -80,7 +81,7 @@ class Codec(dict):
             by_width.setdefault(max(len(word.encode()) - 1, 7).bit_length(), []).append(word)
         for width, alike in by_width.items():
             if 1 << width > SHORT_WORD:
-                self.update((word, self._merge_long(word.encode())) for word in alike)
+                self.update((word, _packed(self._merge_long(word.encode()))) for word in alike)
             else:
                 self.update(zip(alike, self._merge_short([word.encode() for word in alike], 1 << width)))
 
@@ -90,7 +91,7 @@ class Codec(dict):
         at = np.minimum(np.searchsorted(self.pair_keys, pairs), len(self.pair_keys) - 1)
         return np.where((self.pair_keys[at] == pairs) & (right >= 0), self.pair_ranks[at], NO_RANK)
 
-    def _merge_short(self, words: list[bytes], width: int) -> list[tuple[int, ...]]:
+    def _merge_short(self, words: list[bytes], width: int) -> list[bytes]:
         """Merges many words at once: a row each of parts and of the ranks between neighbours.
 
         Each pass finds every word's lowest rank (leftmost first), deletes the boundary there and
@@ -118,8 +119,9 @@ class Codec(dict):
             ranks[each, at] = self._rank(parts[each, at], parts[each, at + 1])
             before = np.maximum(at - 1, 0)
             ranks[each, before] = self._rank(parts[each, before], parts[each, before + 1])
-        counts = (done >= 0).sum(1).tolist()
-        return [tuple(row[:n]) for row, n in zip(done.tolist(), counts)]
+        ends = (np.arange(len(words)) * done.shape[1] + (done >= 0).sum(1)) * done.itemsize
+        raw, size = done.tobytes(), done.shape[1] * done.itemsize
+        return [raw[start:end] for start, end in zip(range(0, len(raw), size), ends.tolist())]
 
     def _merge_long(self, raw: bytes) -> tuple[int, ...]:
         """The same merges for words too long to scan each time: a heap of pairs over linked parts."""
@@ -145,14 +147,18 @@ class Codec(dict):
                     heapq.heappush(heap, (found[0], at, found[1], parts[at], parts[after]))
         return tuple(part for part in parts if part >= 0)
 
-    def encode_batch(self, texts: list[str]) -> Iterator[list[int]]:
+    def encode_arrays(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Ids of each text; the strings of special tokens become those tokens."""
         cut = [self._words(text) for text in texts]
         if len(self) > CACHED_WORDS:
             self.clear()
         self.learn({*chain.from_iterable(cut)}.difference(self))
         for words in cut:
-            yield [*chain.from_iterable(map(self.__getitem__, words))]
+            yield np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
+
+    def encode_batch(self, texts: list[str]) -> Iterator[list[int]]:
+        """The same ids as lists."""
+        return (ids.tolist() for ids in self.encode_arrays(texts))
 
     def _words(self, text: str) -> list[str]:
         if not any(special in text for special in self.special):
@@ -165,6 +171,11 @@ class Codec(dict):
         return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", errors="replace")
 
 
+def _packed(ids: Sequence[int]) -> bytes:
+    """Ids as 32-bit integers, so that those of a text's words only need joining."""
+    return array("i", ids).tobytes()
+
+
 @lru_cache(maxsize=2)
 def codec_of(file_name: str) -> Codec:
     """The codec of a vocabulary file sent with `share_vocabulary`, built once per Python worker."""
