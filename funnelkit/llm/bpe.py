@@ -25,7 +25,8 @@ WORD_PATTERN = (
 )
 NO_RANK = (1 << 31) - 1
 SHORT_WORD = 128
-CACHED_WORDS = 1 << 18
+CACHED_WORDS = 1 << 17
+BATCH_BYTES = 1 << 20  # of text at once; words and ids take some hundred times as much
 
 
 def _byte_letters() -> dict[str, int]:
@@ -202,7 +203,7 @@ def encode_and_decode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(name)
         digits = {i: str(i) for i in codec.token_bytes}
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, most=BATCH_BYTES):
             ids = [*codec.encode_batch(batch["text"].to_pylist())]
             encoded = [hashlib.sha256(",".join(map(digits.__getitem__, i)).encode()).hexdigest() for i in ids]
             decoded = [hashlib.sha256(codec.decode(i).encode()).hexdigest() for i in ids]
@@ -214,6 +215,7 @@ def encode_and_decode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
                 pa.array(ids, pa.list_(pa.int32())),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"])
+        codec.clear()  # the worker lives on, and later stages need its memory
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, ids array<int>"
     return docs.select("doc_id", "text").mapInArrow(run, schema)

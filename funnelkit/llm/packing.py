@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from funnelkit.llm.bpe import codec_of, share_vocabulary
+from funnelkit.llm.bpe import BATCH_BYTES, codec_of, share_vocabulary
 from funnelkit.llm.text_arrays import small_batches
 
 ROW_TOKENS = 2048
@@ -112,13 +112,14 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, row_tokens: int = ROW_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, pieces, held = codec_of(name), [], 0
         next_id = TaskContext.get().partitionId() << 33
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, most=BATCH_BYTES):
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), codec.encode_arrays(batch["text"].to_pylist())):
                 pieces.extend((doc_id, at, ids[at : at + row_tokens]) for at in range(0, len(ids), row_tokens))
                 held += len(ids)
             if held >= ROUND_TOKENS:
                 yield (packed := _packed(pieces, row_tokens, next_id))
                 next_id, pieces, held = next_id + packed.num_rows, [], 0
+        codec.clear()  # the worker lives on, and later stages need its memory
         if pieces:
             yield _packed(pieces, row_tokens, next_id)
 
