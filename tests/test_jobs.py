@@ -14,7 +14,7 @@ from funnel_tables import assert_same_rows, duck_connection, duck_rows, rows_of,
 
 from funnelkit.operators import checks, funnel_sql
 from funnelkit.plans import core, ingest, learned, refresh
-from funnelkit.plans.context import dataset_dir
+from funnelkit.plans.context import load_run
 from funnelkit.sources import SCHEMAS
 
 
@@ -132,7 +132,7 @@ def _ingest_round_trip(spark, root, duck, job, name, not_null, distinct):
     assert_same_rows(first, duck_rows(duck, clean_sql))
     again = spark_rows(job(spark, root).select(*cols.split(", ")))
     assert again == first
-    quarantine = spark.read.parquet(dataset_dir(spark, root, f"{name}_quarantine"))
+    quarantine = ingest.quarantined(spark, root, name)
     total = duck.execute(f"SELECT count(*) FROM {name}").fetchone()[0]
     kept = duck.execute(f"SELECT count(*) FROM {name} WHERE {keep}").fetchone()[0]
     assert quarantine.count() == total - kept
@@ -186,7 +186,7 @@ def test_report_refresh_keeps_one_copy_per_date(spark, sf001):
     earlier = spark_rows(refresh.refresh_report(spark, sf001, dt.date(2025, 3, 20)))
     again = refresh.funnel_report_refresh(spark, sf001)
     assert_same_rows(spark_rows(again.drop("as_of")), report)
-    stored = spark.read.parquet(dataset_dir(spark, sf001, "funnel_report_snapshots"))
+    stored = refresh.snapshots(load_run(spark, sf001)).read()
     assert stored.where("as_of = DATE '2025-03-31'").count() == len(report)
     assert rows_of(
         [tuple(r) for r in refresh.refresh_report(spark, sf001, dt.date(2025, 3, 20)).collect()]

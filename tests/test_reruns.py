@@ -59,9 +59,7 @@ def test_ingestion_rerun_follows_corrected_input(spark, tmp_path, name):
 
     def counts():
         clean = job(spark, root).count()
-        if name in ("click_events", "staged_events"):
-            return clean, ingest.by_load_date(spark, root, f"{name}_quarantine", "reason string").read().count()
-        return clean, spark.read.parquet(dataset_dir(spark, root, f"{name}_quarantine")).count()
+        return clean, ingest.quarantined(spark, root, name).count()
 
     _write(spark, root, name, [good, bad])
     assert counts() == (1, 1)
@@ -76,19 +74,16 @@ def test_ingestion_keeps_other_load_dates(spark, tmp_path):
     _, good, bad, _ = CASES["click_events"]
 
     def stored():
-        quarantine = ingest.by_load_date(spark, root, "click_events_quarantine", "reason string").read()
-        return sorted((r.load_date.day, r.event_id) for r in ingest.click_events_ingest(spark, root).collect()), quarantine.count()
+        clean = sorted((r.load_date.day, r.event_id) for r in ingest.click_events_ingest(spark, root).collect())
+        return clean, ingest.quarantined(spark, root, "click_events").count()
 
     _write(spark, root, "click_events", [good, bad])
     assert stored()[0] == [(4, 1)]
     _write(spark, root, "click_events", [good | {"load_date": later}, bad | {"load_date": later}])
-    stored()
     assert stored() == ([(4, 1), (5, 1)], 2)
     _write(spark, root, "click_events", [bad | {"load_date": DAY}])
-    stored()
     assert stored() == ([(5, 1)], 2)  # the date's last clean row was withdrawn
     _write(spark, root, "click_events", [good])
-    stored()
     assert stored() == ([(4, 1), (5, 1)], 1)
 
 
