@@ -52,7 +52,10 @@ def by_id(frame):
     return {row.doc_id: row for row in frame.collect()}
 
 
-def test_removes_exactly_the_repeated_strings(docs, texts, none):
+@pytest.mark.parametrize("block_bytes", [3000, suffix_dedup.BLOCK_BYTES])
+def test_removes_exactly_the_repeated_strings(docs, texts, none, monkeypatch, block_bytes):
+    monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(suffix_dedup, "PIECE", 1000)  # texts are searched in several pieces
     first = {}
     for doc_id, text in sorted(texts.items()):
         raw = text.encode()
