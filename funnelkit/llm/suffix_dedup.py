@@ -33,6 +33,7 @@ PIECE = 1 << 18  # string starts that are searched for anchors at a time
 BLOCK_BYTES = 2 << 20  # text in a block, about; a longer text makes its block larger
 BUCKET_BYTES = 128 << 20  # text whose anchors share a bucket, at most about
 BATCH = 1 << 18  # suffixes that are sorted and added to an index at a time, about
+FOUND_AT_ONCE = 1 << 21  # repeated strings that a task gathers before it passes them on, about
 NO_ID = np.iinfo(np.int64).max
 _FACTORS = np.array([(0x9E3779B97F4A7C15 * k | 1) & 0xFFFFFFFFFFFFFFFF for k in range(1, 13)], np.uint64)
 
@@ -189,21 +190,23 @@ class IndexFamily:
             self.levels.append(batch)
 
 
-_FOUND = "row long, at array<long>, count array<long>"
+_FOUND = "block long, row array<long>, at array<long>, count array<long>"
 
 
-def _by_row(found: tuple[np.ndarray, np.ndarray, np.ndarray]) -> pa.RecordBatch:
-    """Repeated strings as one record for each row, neighbours joined into runs."""
-    order = np.lexsort((found[1], found[0]))
-    row, at, count = (column[order] for column in found)
+def _by_block(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]], blocks: int) -> pa.RecordBatch:
+    """Repeated strings as one record for each block of texts, neighbours joined into runs."""
+    row, at, count = (np.concatenate(column) for column in zip(*found))
+    order = np.lexsort((at, row, row % blocks))
+    row, at, count = row[order], at[order], count[order]
     if len(row):
-        fresh = np.concatenate([[True], (row[1:] != row[:-1]) | (at[1:] > (at + count)[:-1])])
+        ends = at + count
+        fresh = np.concatenate([[True], (row[1:] != row[:-1]) | (at[1:] > ends[:-1])])
         first = np.flatnonzero(fresh)
-        row, at, count = row[first], at[first], np.maximum.reduceat(at + count, first) - at[first]
-    rows, starts = np.unique(row, return_index=True)
+        row, at, count = row[first], at[first], np.maximum.reduceat(ends, first) - at[first]
+    block, starts = np.unique(row % blocks, return_index=True)
     offsets = pa.array(np.append(starts, len(row)), pa.int32())
-    lists = [pa.ListArray.from_arrays(offsets, pa.array(column)) for column in (at, count)]
-    return pa.RecordBatch.from_arrays([pa.array(rows), *lists], ["row", "at", "count"])
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(column)) for column in (row, at, count)]
+    return pa.RecordBatch.from_arrays([pa.array(block), *lists], ["block", "row", "at", "count"])
 
 
 def _text_blocks(docs: DataFrame) -> tuple[DataFrame, int, int]:
@@ -242,8 +245,8 @@ def shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
     return sent.groupBy("bucket").applyInArrow(judge, "block long, bucket long, shared binary")
 
 
-def repeated_strings(texts: DataFrame, buckets: int) -> DataFrame:
-    """Runs of string starts that a smaller doc_id has too: row (a hash of doc_id and text), at, count.
+def repeated_strings(texts: DataFrame, blocks: int, buckets: int) -> DataFrame:
+    """Runs of string starts that a smaller doc_id has too: for each block lists of row, at and count.
 
     A block first compares its own texts, which leaves one copy of each passage, and sends the rest of
     what other blocks may have as compressed slices of its suffix array, one for each bucket.
@@ -266,31 +269,36 @@ def repeated_strings(texts: DataFrame, buckets: int) -> DataFrame:
         pack = zstandard.ZstdCompressor(level=3).compress
         slices = [pack(part.tobytes()) for part in np.split(suffixes[order], starts[1:])][: len(bucket)]
         sent = pa.table({"bucket": pa.array(bucket, pa.int64()), "suffixes": pa.array(slices, pa.binary())})
-        mine = pa.Table.from_batches([_by_row(found)])
+        mine = pa.Table.from_batches([_by_block([found], blocks)])
         both = pa.concat_tables([sent, mine], promote_options="default")
-        return both.select(["bucket", "suffixes", "row", "at", "count"])
+        return both.select(["bucket", "suffixes", "block", "row", "at", "count"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        family, current, waiting = IndexFamily(), None, []
+        family, current, waiting, found = IndexFamily(), None, [], []
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             local = batch.filter(batch["bucket"].is_null())
             if local.num_rows:
-                yield local.select(["row", "at", "count"])
+                yield local.select(["block", "row", "at", "count"])
             sent = batch.filter(batch["bucket"].is_valid())
             for bucket, part in zip(sent["bucket"].to_pylist(), sent["suffixes"]):
                 if waiting and (bucket != current or sum(map(len, waiting)) >= BATCH):
-                    yield from map(_by_row, family.add(np.concatenate(waiting)))
+                    found += family.add(np.concatenate(waiting))
                     waiting = []
+                    if sum(len(rows) for rows, _, _ in found) >= FOUND_AT_ONCE:
+                        yield _by_block(found, blocks)
+                        found = []
                 if bucket != current:
                     family, current = IndexFamily(), bucket
                 waiting.append(np.frombuffer(unpack(part.as_py()), SUFFIX))
         if waiting:
-            yield from map(_by_row, family.add(np.concatenate(waiting)))
+            found += family.add(np.concatenate(waiting))
+        if found:
+            yield _by_block(found, blocks)
 
     known = shared_anchors(texts, buckets).groupBy("block")
     slices = texts.groupBy("block").cogroup(known).applyInArrow(cut, f"bucket long, suffixes binary, {_FOUND}")
-    dealt = slices.repartition(buckets, F.coalesce("bucket", F.pmod("row", F.lit(buckets)))).sortWithinPartitions("bucket")
+    dealt = slices.repartition(buckets, F.coalesce("bucket", F.pmod("block", F.lit(buckets)))).sortWithinPartitions("bucket")
     return dealt.mapInArrow(scan, _FOUND)
 
 
@@ -303,13 +311,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     larger than any other, and rows that repeat a doc_id don't remove each other's text.
     """
     texts, blocks, buckets = _text_blocks(docs)
-    found = repeated_strings(texts, buckets).withColumn("block", F.pmod("row", F.lit(blocks)))
+    found = repeated_strings(texts, blocks, buckets)
 
     def cut_out(table: pa.Table, found: pa.Table) -> pa.Table:
-        runs = np.repeat(found["row"].to_numpy(), pa.compute.list_value_length(found["at"]).to_numpy())
-        order = np.argsort(runs, kind="stable")
-        at, count = (pa.compute.list_flatten(found[column]).to_numpy()[order] for column in ("at", "count"))
-        begins, ends = (np.searchsorted(runs[order], table["row"].to_numpy(), side) for side in ("left", "right"))
+        rows, at, count = (pa.compute.list_flatten(found[column]).to_numpy() for column in ("row", "at", "count"))
+        order = np.argsort(rows, kind="stable")
+        rows, at, count = rows[order], at[order], count[order]
+        begins, ends = (np.searchsorted(rows, table["row"].to_numpy(), side) for side in ("left", "right"))
         columns: list[list] = [[] for _ in range(5)]
         for text, begin, end in zip(table["text"], begins, ends):
             raw = np.frombuffer(text.as_py().encode(), np.uint8)
