@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from funnelkit.llm import bpe, fingerprints, jobs, mixing, near_dedup, packing, privacy, quality, sharding, suffix_dedup, toxicity
@@ -55,7 +56,6 @@ def by_id(frame):
 @pytest.mark.parametrize("block_bytes", [3000, suffix_dedup.BLOCK_BYTES])
 def test_removes_exactly_the_repeated_strings(docs, texts, none, monkeypatch, block_bytes):
     monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", block_bytes)
-    monkeypatch.setattr(suffix_dedup, "PIECE", 1000)  # texts are searched in several pieces
     first = {}
     for doc_id, text in sorted(texts.items()):
         raw = text.encode()
@@ -72,6 +72,21 @@ def test_removes_exactly_the_repeated_strings(docs, texts, none, monkeypatch, bl
     assert suffix_dedup.remove_repeats(none).count() == 0
 
 
+def test_pieces_do_not_change_anchors(monkeypatch):
+    draw = random.Random(8)
+    texts = pa.array(["".join(draw.choices("ab ", k=k)) for k in (0, 49, 50, 700, 3000)] + ["=" * 400, ""])
+
+    def anchor_of_each_string():
+        found = suffix_dedup.Anchors(texts)
+        spans = zip(found.first, found.last, found.anchor, found.hashes)
+        return sorted((start, at, key) for first, last, at, key in spans for start in range(first, last + 1))
+
+    whole = anchor_of_each_string()
+    assert len(whole) == sum(max(len(text) - 49, 0) for text in texts.to_pylist())
+    monkeypatch.setattr(suffix_dedup, "PIECE", 101)
+    assert anchor_of_each_string() == whole
+
+
 def test_packed_rows_hold_all_tokens(docs, none):
     path, pieces = jobs.vocabulary_path(), defaultdict(list)
     for row in packing.pack_documents(docs, path, row_tokens=64).collect():
