@@ -11,6 +11,7 @@ from functools import reduce
 from hashlib import sha256
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +65,7 @@ def _families(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatc
         members = batch["members"].flatten()
         nodes = [*zip(*(members.field(name).to_pylist() for name in ("low", "high", "digest")))]
         levels, start = [], 0
-        for size, count in zip(batch["size"].to_pylist(), pa.compute.list_value_length(batch["members"]).to_pylist()):
+        for size, count in zip(batch["size"].to_pylist(), pc.list_value_length(batch["members"]).to_pylist()):
             levels.append(_levels(nodes[start : start + count], size))
             start += count
         yield batch, members, levels

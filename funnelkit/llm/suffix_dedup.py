@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -302,6 +303,30 @@ def repeated_strings(texts: DataFrame, blocks: int, buckets: int) -> DataFrame:
     return dealt.mapInArrow(scan, _FOUND)
 
 
+def cut_out(table: pa.Table, found: pa.Table) -> pa.Table:
+    """A block's texts without the repeated strings found in it."""
+    rows, at, count = (pc.list_flatten(found[column]).to_numpy() for column in ("row", "at", "count"))
+    order = np.argsort(rows, kind="stable")
+    rows, at, count = rows[order], at[order], count[order]
+    begins, ends = (np.searchsorted(rows, table["row"].to_numpy(), side) for side in ("left", "right"))
+    columns: list[list] = [[] for _ in range(5)]
+    for text, begin, end in zip(table["text"], begins, ends):
+        raw = np.frombuffer(text.as_py().encode(), np.uint8)
+        edge = np.zeros(len(raw) + 1, np.int64)
+        np.add.at(edge, at[begin:end], 1)
+        np.add.at(edge, at[begin:end] + count[begin:end] + MATCH - 1, -1)
+        gone = edge.cumsum()[:-1] > 0
+        kept = raw[~gone].tobytes()
+        spans = int((gone & ~np.concatenate([[False], gone[:-1]])[: len(gone)]).sum())
+        for column, value in zip(columns, (len(raw), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept)):
+            column.append(value)
+    types = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
+    return pa.Table.from_arrays(
+        [table["doc_id"], *[pa.array(c, t) for c, t in zip(columns, types)]],
+        ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"],
+    )
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """What is left of each whole text without passages of MATCH bytes that a smaller doc_id has too.
 
@@ -313,27 +338,5 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts, blocks, buckets = _text_blocks(docs)
     found = repeated_strings(texts, blocks, buckets)
 
-    def cut_out(table: pa.Table, found: pa.Table) -> pa.Table:
-        rows, at, count = (pa.compute.list_flatten(found[column]).to_numpy() for column in ("row", "at", "count"))
-        order = np.argsort(rows, kind="stable")
-        rows, at, count = rows[order], at[order], count[order]
-        begins, ends = (np.searchsorted(rows, table["row"].to_numpy(), side) for side in ("left", "right"))
-        columns: list[list] = [[] for _ in range(5)]
-        for text, begin, end in zip(table["text"], begins, ends):
-            raw = np.frombuffer(text.as_py().encode(), np.uint8)
-            edge = np.zeros(len(raw) + 1, np.int64)
-            np.add.at(edge, at[begin:end], 1)
-            np.add.at(edge, at[begin:end] + count[begin:end] + MATCH - 1, -1)
-            gone = edge.cumsum()[:-1] > 0
-            kept = raw[~gone].tobytes()
-            spans = int((gone & ~np.concatenate([[False], gone[:-1]])[: len(gone)]).sum())
-            for column, value in zip(columns, (len(raw), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept)):
-                column.append(value)
-        types = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
-        return pa.Table.from_arrays(
-            [table["doc_id"], *[pa.array(c, t) for c, t in zip(columns, types)]],
-            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"],
-        )
-
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     return texts.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(cut_out, schema)

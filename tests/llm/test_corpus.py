@@ -6,6 +6,8 @@ import hashlib
 import os
 import random
 import re
+import subprocess
+import sys
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -72,6 +74,26 @@ def test_removes_exactly_the_repeated_strings(docs, texts, none, monkeypatch, bl
     assert suffix_dedup.remove_repeats(none).count() == 0
 
 
+def test_cuts_strings_in_a_fresh_process(tmp_path):
+    """A new worker process may begin with this step, before anything else has loaded parts of Arrow."""
+    texts = pa.table({"doc_id": [1, 2], "row": [10, 20], "text": ["a" * 60, "b" * 60]})
+    found = pa.table({"row": [[20]], "at": [[0]], "count": [[1]]})
+    for name, table in (("texts", texts), ("found", found)):
+        with pa.ipc.new_stream(str(tmp_path / name), table.schema) as out:
+            out.write_table(table)
+    code = """
+import sys
+import pyarrow as pa
+from funnelkit.llm.suffix_dedup import cut_out
+texts, found = (pa.ipc.open_stream(pa.memory_map(path)).read_all() for path in sys.argv[1:])
+print(cut_out(texts, found)["n_removed"].to_pylist())
+"""
+    root = os.path.dirname(os.path.dirname(os.path.dirname(suffix_dedup.__file__)))
+    given = [str(tmp_path / "texts"), str(tmp_path / "found")]
+    ran = subprocess.run([sys.executable, "-c", code, *given], cwd=root, capture_output=True, text=True)
+    assert ran.stdout.strip() == "[0, 50]", ran.stderr
+
+
 def test_pieces_do_not_change_anchors(monkeypatch):
     draw = random.Random(8)
     texts = pa.array(["".join(draw.choices("ab ", k=k)) for k in (0, 49, 50, 700, 3000)] + ["=" * 400, ""])
