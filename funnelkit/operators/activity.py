@@ -26,8 +26,9 @@ CLICK_COLUMNS = ["event_id", "load_date", "account_key", "product_year", "event_
 
 def staged_clicks(click_events: DataFrame, staged_events: DataFrame) -> DataFrame:
     """Click rows with at least one staging row of equal event_id and load_date (NULL never
-    matches). Repeated staging rows add nothing; repeated click rows stay."""
-    keys = staged_events.select("event_id", "load_date")
+    matches). Repeated staging rows add nothing; repeated click rows stay. The narrow staging keys
+    are hashed, so the wide click rows need no sorting, which would spill them to disk."""
+    keys = staged_events.select("event_id", "load_date").hint("shuffle_hash")
     return click_events.join(keys, ["event_id", "load_date"], "left_semi")
 
 
@@ -42,7 +43,7 @@ def resolved_events(click_events: DataFrame, staged_events: DataFrame, account_k
     yields the event for both."""
     return (
         staged_clicks(click_events, staged_events)
-        .join(user_keys(account_keys), "account_key", "inner")
+        .join(user_keys(account_keys).hint("shuffle_hash"), "account_key", "inner")
         .select("unit_id", *CLICK_COLUMNS)
     )
 
