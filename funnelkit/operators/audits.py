@@ -17,6 +17,8 @@ from funnelkit.operators.activity import contact_unit_id, qualifying_contacts, q
 from funnelkit.operators.cohort import cohort_units, variant_name
 from funnelkit.spec import ExperimentConfig
 
+ROWS_PER_TASK = 2_000_000
+
 
 def daily_assignment_counts(assignments: DataFrame, cfg: ExperimentConfig) -> DataFrame:
     """Assignments of the experiment per day and variant id before any window or eligibility
@@ -31,33 +33,32 @@ def daily_assignment_counts(assignments: DataFrame, cfg: ExperimentConfig) -> Da
 
 def staging_reconciliation(click_events: DataFrame, staged_events: DataFrame) -> DataFrame:
     """Per load date: fact rows, staged rows, fact rows confirmed by staging, and rows present on
-    one side only. Both sides are counted per (event_id, load_date) first, then full-outer
-    joined once, so a single shuffle of each table answers all four counts."""
+    one side only. Rows of both tables are dealt together by (event_id, load_date) into tasks of
+    about ROWS_PER_TASK rows and counted per pair, so a task's memory doesn't grow with the tables.
+    Rows with a NULL event id never match and are only counted."""
     keys = ["event_id", "load_date"]
-    facts = click_events.where(F.col("load_date").isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("f"))
-    staged = staged_events.where(F.col("load_date").isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("s"))
-    # plain equality: rows with a NULL event id never match the other side
-    joined = facts.alias("f").join(
-        staged.alias("s"),
-        (F.col("f.event_id") == F.col("s.event_id")) & (F.col("f.load_date") == F.col("s.load_date")),
-        "full_outer",
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    facts = click_events.select(*keys, one.alias("f"), none.alias("s"))
+    rows = facts.unionByName(staged_events.select(*keys, none.alias("f"), one.alias("s")))
+    rows = rows.where(F.col("load_date").isNotNull())
+    tasks = max(
+        click_events.sparkSession.sparkContext.defaultParallelism,
+        (click_events.count() + staged_events.count()) // ROWS_PER_TASK + 1,
+    )
+    pairs = (
+        rows.where(F.col("event_id").isNotNull())
+        .repartition(tasks, *keys)
+        .groupBy(*keys)
+        .agg(F.sum("f").alias("f"), F.sum("s").alias("s"))
     )
-    f_rows = F.coalesce(F.col("f.f"), F.lit(0))
-    s_rows = F.coalesce(F.col("s.s"), F.lit(0))
+    counted = pairs.unionByName(rows.where(F.col("event_id").isNull()))
     return (
-        joined.select(
-            F.coalesce(F.col("f.load_date"), F.col("s.load_date")).alias("load_date"),
-            f_rows.alias("fact_rows"),
-            s_rows.alias("staged_rows"),
-            F.when(F.col("s.s").isNotNull(), f_rows).otherwise(F.lit(0)).alias("matched_fact_rows"),
-            F.when(F.col("f.f").isNull(), s_rows).otherwise(F.lit(0)).alias("staging_only_rows"),
-        )
-        .groupBy("load_date")
+        counted.groupBy("load_date")
         .agg(
-            F.sum("fact_rows").cast("bigint").alias("fact_rows"),
-            F.sum("staged_rows").cast("bigint").alias("staged_rows"),
-            F.sum("matched_fact_rows").cast("bigint").alias("matched_fact_rows"),
-            F.sum("staging_only_rows").cast("bigint").alias("staging_only_rows"),
+            F.sum("f").alias("fact_rows"),
+            F.sum("s").alias("staged_rows"),
+            F.sum(F.when(F.col("s") > 0, F.col("f")).otherwise(none)).alias("matched_fact_rows"),
+            F.sum(F.when(F.col("f") == 0, F.col("s")).otherwise(none)).alias("staging_only_rows"),
         )
         .select(
             "load_date", "fact_rows", "staged_rows", "matched_fact_rows",

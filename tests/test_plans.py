@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from funnelkit.operators import activity
+from funnelkit.operators import activity, audits
 from funnelkit.sources.tables import SCHEMAS
 
 DAY = dt.date(2025, 3, 1)
@@ -26,3 +26,13 @@ def test_resolving_clicks_sorts_no_click_rows(spark):
     assert "Sort" not in _plan(resolved)
     got = sorted((r.event_id, r.unit_id) for r in resolved.collect())
     assert got == [(1, 10), (1, 10), (1, 11), (1, 11), (2, 20), (4, 10), (4, 11)]
+
+
+def test_staging_is_reconciled_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(audits, "ROWS_PER_TASK", 2)
+    ids = [*range(100), 5, None]
+    clicks = spark.createDataFrame([(i, DAY) for i in ids], "event_id bigint, load_date date")
+    staged = spark.createDataFrame([(i, DAY) for i in [5, 5, 6, 200, None]], SCHEMAS["staged_events"])
+    found = audits.staging_reconciliation(clicks, staged)
+    assert "load_date" in _plan(found) and ", 54), REPARTITION_BY_NUM" in _plan(found)
+    assert [tuple(r) for r in found.collect()] == [(DAY, 102, 5, 3, 99, 2)]
