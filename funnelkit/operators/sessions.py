@@ -2,27 +2,19 @@
 
 A session ends after more than `gap` of inactivity. A plain window partitioned by user would put
 every row of a very active (robot or shared test) user into one task, so the stream is cut into
-time buckets: rows are ordered and split into sessions inside each (user, bucket), and small
-per-bucket summaries ordered per user decide whether a bucket's first rows continue the session
-of the previous bucket. Page paths are stitched across buckets the same way. The work per task
-is bounded by one user's rows in one bucket, and the stitching windows hold one row per
-non-empty bucket.
-
-Each intermediate that feeds both a per-bucket summary and the rows it is joined back to is
-checkpointed once to the session's reliable checkpoint folder, so the click fact is scanned and
-resolved once per job rather than once per branch, and an executor lost later recomputes from
-the checkpoint instead of from the scan.
+time buckets: rows are ordered and split into parts of sessions inside each (user, bucket), and
+each part becomes one row. Only these few rows are ordered per user, to join parts that continue
+each other; page paths across parts are counted from the parts' first and last steps. The work per
+task is bounded by one user's rows in one bucket and one row per part.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from funnelkit.operators.lineage import materialised
-
 EPOCH = dt.datetime(1970, 1, 1)
 
 
@@ -36,43 +28,30 @@ def _after_gap(later: Column, earlier: Column, gap_minutes: int) -> Column:
     return later > earlier + F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
 
 
-def assign_sessions(events: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
-    """Adds session_start (the first event time of the row's session) and bucket `b` to rows
-    with unit_id and non-NULL event_at."""
+def _parts_marked(
+    events: DataFrame, order: list[str], gap_minutes: int, bucket_minutes: int
+) -> tuple[DataFrame, WindowSpec]:
+    """Rows with non-NULL event_at, their bucket `b` and part_start, the first event time of their
+    session inside the bucket; and the window that orders a bucket's rows."""
     rows = events.where(F.col("event_at").isNotNull()).withColumn("b", _bucket(bucket_minutes))
-    in_bucket = Window.partitionBy("unit_id", "b").orderBy("event_at")
-    prev = F.lag("event_at").over(in_bucket)
-    marked = rows.withColumn("_prev", prev).withColumn(
-        "_new", F.col("_prev").isNull() | _after_gap(F.col("event_at"), F.col("_prev"), gap_minutes)
-    )
-    marked = materialised(
-        marked.withColumn(
-            "_local_start",
-            F.last(F.when(F.col("_new"), F.col("event_at")), ignorenulls=True).over(
-                in_bucket.rowsBetween(Window.unboundedPreceding, 0)
-            ),
-        )
-    )
-    buckets = marked.groupBy("unit_id", "b").agg(
-        F.min("event_at").alias("_first"),
-        F.max("event_at").alias("_last"),
-        F.max(F.when(F.col("_new") & F.col("_prev").isNotNull(), F.col("event_at"))).alias("_inner_start"),
-    )
-    per_user = Window.partitionBy("unit_id").orderBy("b")
-    prev_last = F.lag("_last").over(per_user)
-    stitched = buckets.withColumn(
-        "_fresh", prev_last.isNull() | _after_gap(F.col("_first"), prev_last, gap_minutes)
-    ).withColumn("_last_start", F.coalesce(F.col("_inner_start"), F.when(F.col("_fresh"), F.col("_first"))))
-    stitched = stitched.withColumn(
-        "_carry",
-        F.last("_last_start", ignorenulls=True).over(per_user.rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("unit_id", "b", "_first", "_fresh", "_carry")
-    continues = ~F.col("_fresh") & (F.col("_local_start") == F.col("_first"))
-    return (
-        marked.join(stitched, ["unit_id", "b"], "inner")
-        .withColumn("session_start", F.when(continues, F.col("_carry")).otherwise(F.col("_local_start")))
-        .drop("_prev", "_new", "_local_start", "_first", "_fresh", "_carry")
-    )
+    in_bucket = Window.partitionBy("unit_id", "b").orderBy(*order)
+    return _with_starts(rows, in_bucket, "event_at", "event_at", gap_minutes, "part_start"), in_bucket
+
+
+def _with_starts(
+    rows: DataFrame, ordered: WindowSpec, begin: str, end: str, gap_minutes: int, name: str
+) -> DataFrame:
+    """Adds the `begin` of the last row up to this one that comes more than the gap after the row before it."""
+    before = F.lag(end).over(ordered)
+    opens = F.when(before.isNull() | _after_gap(F.col(begin), before, gap_minutes), F.col(begin))
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn("_opens", opens).withColumn(name, F.max("_opens").over(so_far)).drop("_opens")
+
+
+def _with_session_start(parts: DataFrame, gap_minutes: int) -> DataFrame:
+    """Adds session_start to parts of sessions, which have unit_id, part_start and part_end."""
+    per_user = Window.partitionBy("unit_id").orderBy("part_start")
+    return _with_starts(parts, per_user, "part_start", "part_end", gap_minutes, "session_start")
 
 
 def sessionize_clicks(
@@ -81,70 +60,63 @@ def sessionize_clicks(
     """One row per session: unit_id, session_start, session_end, rows (repeats counted), rows on
     offer pages, distinct non-NULL pages."""
     offers = offer_pages.select("page").distinct().withColumn("on_offer", F.lit(1))
-    events = resolved.select("unit_id", "event_at", "page").join(offers, "page", "left")
-    sessions = assign_sessions(events, gap_minutes, bucket_minutes)
-    return sessions.groupBy("unit_id", "session_start").agg(
-        F.max("event_at").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.count("on_offer").alias("offer_events"),
-        F.countDistinct("page").alias("pages"),
+    events = resolved.select("unit_id", "event_at", "page")
+    marked, _ = _parts_marked(events, ["event_at"], gap_minutes, bucket_minutes)
+    parts = (
+        marked.join(F.broadcast(offers), "page", "left")
+        .groupBy("unit_id", "b", "part_start")
+        .agg(
+            F.max("event_at").alias("part_end"),
+            F.count(F.lit(1)).alias("events"),
+            F.count("on_offer").alias("offer_events"),
+            F.collect_set("page").alias("pages"),
+        )
     )
+    return _with_session_start(parts, gap_minutes).groupBy("unit_id", "session_start").agg(
+        F.max("part_end").alias("session_end"),
+        F.sum("events").alias("events"),
+        F.sum("offer_events").alias("offer_events"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("pages")))).cast("bigint").alias("pages"),
+    )
+
+
+def _paths(steps: DataFrame) -> DataFrame:
+    """Every three consecutive non-NULL entries of the `steps` arrays."""
+    shifted = [F.slice("steps", i, F.size("steps")).alias(f"page_{i}") for i in (1, 2, 3)]
+    long_enough = steps.where(F.size("steps") >= 3).select(*shifted)
+    paths = long_enough.select(F.inline(F.arrays_zip("page_1", "page_2", "page_3")))
+    return paths.where(F.col("page_1").isNotNull() & F.col("page_2").isNotNull() & F.col("page_3").isNotNull())
 
 
 def page_paths(resolved: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
     """Counts of every three consecutive steps within sessions. Rows are ordered by event time
     then event id; NULL pages are skipped and consecutive repeats of a page form one step."""
-    sessions = materialised(
-        assign_sessions(
-            resolved.select("unit_id", "event_id", "event_at", "page"), gap_minutes, bucket_minutes
-        ).where(F.col("page").isNotNull())
-    )
-    key = ["unit_id", "session_start"]
     order = ["event_at", "event_id"]
-    in_bucket = Window.partitionBy(*key, "b").orderBy(*order)
-
-    # previous non-NULL page: inside the bucket by lag, else the last page of earlier buckets
-    bucket_last = sessions.groupBy(*key, "b").agg(
-        F.max_by("page", F.struct(*[F.col(c) for c in order])).alias("_bucket_last")
-    )
-    per_session = Window.partitionBy(*key).orderBy("b")
-    carried = bucket_last.select(*key, "b", F.lag("_bucket_last").over(per_session).alias("_carry_page"))
-    previous = F.coalesce(F.lag("page").over(in_bucket), F.col("_carry_page"))
-    steps = (
-        sessions.join(carried, [*key, "b"], "inner")
-        .withColumn("_previous", previous)
-        .where(F.col("_previous").isNull() | (F.col("_previous") != F.col("page")))
-        .select(*key, "b", *order, "page")
+    marked, in_bucket = _parts_marked(resolved.select("unit_id", *order, "page"), order, gap_minutes, bucket_minutes)
+    here = F.when(F.col("page").isNotNull(), F.struct("part_start", "page"))
+    seen = F.last(here, ignorenulls=True).over(in_bucket.rowsBetween(Window.unboundedPreceding, -1))
+    steps = marked.withColumn("_step", F.when(~here.eqNullSafe(seen), F.when(here.isNotNull(), F.struct(*order, "page"))))
+    parts = (
+        steps.groupBy("unit_id", "b", "part_start")
+        .agg(F.max("event_at").alias("part_end"), F.array_sort(F.collect_list("_step")).alias("_steps"))
+        .select("unit_id", "part_start", "part_end", F.col("_steps.page").alias("steps"))
     )
 
-    # the first two steps of later buckets complete paths that start near a bucket's end
-    ranked = materialised(steps.withColumn("_i", F.row_number().over(in_bucket)))
-    heads = ranked.groupBy(*key, "b").agg(
-        F.max(F.when(F.col("_i") == 1, F.col("page"))).alias("_s1"),
-        F.max(F.when(F.col("_i") == 2, F.col("page"))).alias("_s2"),
-        F.count(F.lit(1)).alias("_n"),
-    )
-    later = heads.select(
-        *key,
-        "b",
-        F.lead("_s1").over(per_session).alias("_next_s1"),
-        F.lead("_s2").over(per_session).alias("_next_s2"),
-        F.lead("_n").over(per_session).alias("_next_n"),
-        F.lead("_s1", 2).over(per_session).alias("_next2_s1"),
-    ).select(
-        *key,
-        "b",
-        F.col("_next_s1").alias("_after1"),
-        F.when(F.col("_next_n") >= 2, F.col("_next_s2")).otherwise(F.col("_next2_s1")).alias("_after2"),
+    # Paths across parts need two steps at each end; a NULL stands for what lies between them.
+    n = F.size("steps")
+    between = F.array(F.lit(None).cast("string"))
+    ends = F.when(n < 3, F.col("steps")).otherwise(F.concat(F.slice("steps", 1, 2), between, F.slice("steps", n - 1, 2)))
+    joined = (
+        _with_session_start(parts.select("unit_id", "part_start", "part_end", ends.alias("ends")), gap_minutes)
+        .groupBy("unit_id", "session_start")
+        .agg(F.array_sort(F.collect_list(F.struct("part_start", "ends"))).alias("_parts"))
+        .where(F.size("_parts") > 1)
+        .select(F.flatten("_parts.ends").alias("_all"))
+        .select(F.filter("_all", lambda page, i: ~page.eqNullSafe(F.get("_all", i - 1))).alias("steps"))
     )
-    n1 = F.lead("page", 1).over(in_bucket)
-    n2 = F.lead("page", 2).over(in_bucket)
-    with_next = ranked.withColumn("_n1", n1).withColumn("_n2", n2).join(later, [*key, "b"], "inner")
-    page_2 = F.coalesce(F.col("_n1"), F.col("_after1"))
-    page_3 = F.when(F.col("_n1").isNotNull(), F.coalesce(F.col("_n2"), F.col("_after1"))).otherwise(F.col("_after2"))
     return (
-        with_next.select(F.col("page").alias("page_1"), page_2.alias("page_2"), page_3.alias("page_3"))
-        .where(F.col("page_2").isNotNull() & F.col("page_3").isNotNull())
+        _paths(parts.select("steps"))
+        .unionByName(_paths(joined))
         .groupBy("page_1", "page_2", "page_3")
         .agg(F.count(F.lit(1)).alias("paths"))
     )

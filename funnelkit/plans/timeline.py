@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelkit.operators import audits, cohort, sessions, timeline
 from funnelkit.operators.activity import qualifying_revenue_lines, resolved_events
+from funnelkit.operators.lineage import materialised
 from funnelkit.operators.stats import first_assignment_days
 from funnelkit.plans.context import ensure_checkpoint_dir, load_run
 
@@ -61,7 +62,6 @@ def events_per_user_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sessionize_clicks(spark: SparkSession, root: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     run = load_run(spark, root)
     s = run.sources
     resolved = resolved_events(s.click_events, s.staged_events, s.account_keys)
@@ -73,7 +73,7 @@ def page_paths_top(spark: SparkSession, root: str) -> DataFrame:
     run = load_run(spark, root)
     s = run.sources
     resolved = resolved_events(s.click_events, s.staged_events, s.account_keys)
-    paths = sessions.page_paths(resolved, run.cfg.spec.session_gap_minutes)
+    paths = materialised(sessions.page_paths(resolved, run.cfg.spec.session_gap_minutes))
     return audits.top_ranked(paths, "paths", 20).select("page_1", "page_2", "page_3", "paths")
 
 

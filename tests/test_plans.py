@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from funnelkit.operators import activity, audits
+from funnelkit.operators import activity, audits, sessions
 from funnelkit.sources.tables import SCHEMAS
 
 DAY = dt.date(2025, 3, 1)
@@ -36,3 +36,18 @@ def test_staging_is_reconciled_in_tasks_of_bounded_size(spark, monkeypatch):
     found = audits.staging_reconciliation(clicks, staged)
     assert "load_date" in _plan(found) and ", 54), REPARTITION_BY_NUM" in _plan(found)
     assert [tuple(r) for r in found.collect()] == [(DAY, 102, 5, 3, 99, 2)]
+
+
+def test_sessions_and_paths_write_no_click_rows(spark, monkeypatch):
+    def refuse(*_, **__):
+        raise AssertionError("wrote an intermediate table")
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", refuse)
+    start = dt.datetime(2025, 3, 1, 9)
+    rows = [(1, i, start + dt.timedelta(minutes=25 * i), page) for i, page in enumerate(["a", "b", "b", None, "c", "a", "b", "c"])]
+    clicks = spark.createDataFrame(rows, "unit_id bigint, event_id bigint, event_at timestamp_ntz, page string")
+    pages = spark.createDataFrame([("b",)], "page string")
+    found = sessions.sessionize_clicks(clicks, pages).collect()
+    assert [tuple(r) for r in found] == [(1, start, start + dt.timedelta(minutes=175), 8, 3, 3)]
+    paths = {tuple(r) for r in sessions.page_paths(clicks).collect()}
+    assert paths == {("a", "b", "c", 2), ("b", "c", "a", 1), ("c", "a", "b", 1)}
