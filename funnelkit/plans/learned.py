@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.operators import cohort, funnel, graph, models, sessions, timeline
 from funnelkit.operators.activity import resolved_events, unit_revenue
+from funnelkit.operators.lineage import materialised
 from funnelkit.plans.context import ensure_checkpoint_dir, load_run
 
 
@@ -55,4 +56,7 @@ def engagement_features(run) -> DataFrame:
 
 def engagement_clusters(spark: SparkSession, root: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    return models.engagement_clusters(engagement_features(load_run(spark, root)))
+    features = engagement_features(load_run(spark, root))
+    # Training reads the features many times, and draws its first centres by their order.
+    ordered = features.repartition("unit_id").sortWithinPartitions("unit_id", "variant")
+    return models.engagement_clusters(materialised(ordered))

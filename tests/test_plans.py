@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from funnelkit.operators import activity, audits, sessions
+from funnelkit.plans import learned
 from funnelkit.sources.tables import SCHEMAS
 
 DAY = dt.date(2025, 3, 1)
@@ -23,7 +24,11 @@ def test_resolving_clicks_sorts_no_click_rows(spark):
         spark.createDataFrame([(1, DAY), (1, DAY), (2, DAY), (3, None), (4, DAY), (None, DAY)], SCHEMAS["staged_events"]),
         spark.createDataFrame([(1, 10), (1, 11), (2, 20), (2, None)], SCHEMAS["account_keys"]),
     )
-    assert "Sort" not in _plan(resolved)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no table were small
+    try:
+        assert "Sort" not in _plan(resolved)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     got = sorted((r.event_id, r.unit_id) for r in resolved.collect())
     assert got == [(1, 10), (1, 10), (1, 11), (1, 11), (2, 20), (4, 10), (4, 11)]
 
@@ -51,3 +56,10 @@ def test_sessions_and_paths_write_no_click_rows(spark, monkeypatch):
     assert [tuple(r) for r in found] == [(1, start, start + dt.timedelta(minutes=175), 8, 3, 3)]
     paths = {tuple(r) for r in sessions.page_paths(clicks).collect()}
     assert paths == {("a", "b", "c", 2), ("b", "c", "a", 1), ("c", "a", "b", 1)}
+
+
+def test_clusters_are_trained_on_stored_features(spark, sf0001, monkeypatch):
+    given = []
+    monkeypatch.setattr(learned.models, "engagement_clusters", lambda features: given.append(features) or features)
+    learned.engagement_clusters(spark, sf0001)
+    assert given[0].count() > 0 and "Join" not in _plan(given[0])
