@@ -26,6 +26,7 @@ WORD_PATTERN = (
 NO_RANK = (1 << 31) - 1
 SHORT_WORD = 128
 CACHED_WORDS = 1 << 18
+MERGED_AT_ONCE = 1 << 12  # words; the arrays made of them take over a kilobyte a word
 
 
 def _byte_letters() -> dict[str, int]:
@@ -83,7 +84,9 @@ class Codec(dict):
             if 1 << width > SHORT_WORD:
                 self.update((word, _packed(self._merge_long(word.encode()))) for word in alike)
             else:
-                self.update(zip(alike, self._merge_short([word.encode() for word in alike], 1 << width)))
+                for at in range(0, len(alike), MERGED_AT_ONCE):
+                    some = alike[at : at + MERGED_AT_ONCE]
+                    self.update(zip(some, self._merge_short([word.encode() for word in some], 1 << width)))
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge ranks of pairs of ids, NO_RANK where they don't merge or a part is missing (-1)."""
@@ -203,15 +206,21 @@ def encode_and_decode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
         codec = codec_of(name)
         digits = {i: str(i) for i in codec.token_bytes}
         for batch in small_batches(batches):
-            ids = [*codec.encode_batch(batch["text"].to_pylist())]
-            encoded = [hashlib.sha256(",".join(map(digits.__getitem__, i)).encode()).hexdigest() for i in ids]
-            decoded = [hashlib.sha256(codec.decode(i).encode()).hexdigest() for i in ids]
+            ids, encoded, decoded = [], [], []
+            # Only one text's ids are Python integers at a time: a worker keeps the memory it once took.
+            for found in codec.encode_arrays(batch["text"].to_pylist()):
+                listed = found.tolist()
+                ids.append(found)
+                encoded.append(hashlib.sha256(",".join(map(digits.__getitem__, listed)).encode()).hexdigest())
+                decoded.append(hashlib.sha256(codec.decode(listed).encode()).hexdigest())
+            sizes = np.array([len(i) for i in ids])
+            offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
             columns = [
                 batch["doc_id"],
-                pa.array([len(i) for i in ids], pa.int64()),
+                pa.array(sizes, pa.int64()),
                 pa.array(encoded, pa.string()),
                 pa.array(decoded, pa.string()),
-                pa.array(ids, pa.list_(pa.int32())),
+                pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids), pa.int32())),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"])
 

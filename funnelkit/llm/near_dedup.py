@@ -12,7 +12,6 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -125,17 +124,23 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
 
 
 def _likely(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) of set keys whose sketches leave it open that they are similar enough, and the estimate."""
+    """The pairs (a, b) of set keys whose sketches leave it open that they are similar enough, and the estimate.
 
-    @F.pandas_udf("double")
-    def likeness(sa: pd.Series, sb: pd.Series, na: pd.Series, nb: pd.Series) -> pd.Series:
-        a, b = (np.frombuffer(b"".join(s), np.uint16).reshape(-1, REGISTERS) for s in (sa, sb))
-        found, used = estimate(a, b, na.to_numpy(), nb.to_numpy())
-        return pd.Series(np.where(_may_link(found, used, similarity), found, -1.0))
+    One step estimates and filters. A filter on a Python function's result would call it a second time,
+    in a second worker process for each task.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [np.frombuffer(b"".join(batch[s].to_pylist()), np.uint16) for s in ("sketch_a", "sketch_b")]
+            sizes = [batch[n].to_numpy() for n in ("n_shingles_a", "n_shingles_b")]
+            found, used = estimate(*[row.reshape(-1, REGISTERS) for row in rows], *sizes)
+            likely = pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(found)], ["a", "b", "likeness"])
+            yield likely.filter(pa.array(_may_link(found, used, similarity) & (found >= 0)))
 
     both = _with_both(pairs, sets.select("set_key", "sketch", "n_shingles"))
-    found = likeness("sketch_a", "sketch_b", "n_shingles_a", "n_shingles_b").alias("likeness")
-    return both.select("a", "b", found).where("likeness >= 0")
+    both = both.select("a", "b", "sketch_a", "sketch_b", "n_shingles_a", "n_shingles_b")
+    return both.mapInArrow(run, "a binary, b binary, likeness double")
 
 
 def _confirmed(pairs: DataFrame, full: DataFrame, similarity: float) -> DataFrame:

@@ -8,6 +8,7 @@ import random
 import re
 import subprocess
 import sys
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -328,6 +329,18 @@ def test_codec_equals_the_tokenizers_library(docs, texts, none):
     assert bpe.encode_and_decode(none, jobs.vocabulary_path()).count() == 0
 
 
+def test_merging_many_new_words_takes_little_memory():
+    with open(jobs.vocabulary_path(), encoding="utf-8") as file:
+        codec = bpe.Codec(file.read())
+    draw = random.Random(5)
+    words = ["".join(draw.choices("abcdefgh", k=14)) for _ in range(40_000)]
+    tracemalloc.start()
+    codec.learn(words)
+    kept, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most - kept < 10e6
+
+
 def test_fingerprints_estimate_similarity(docs, texts, none):
     def shingles(text):
         words = WORD.findall(text)
@@ -384,6 +397,20 @@ def test_near_duplicates_match_all_pairs(docs, texts, none):
     assert near_dedup.find_near_duplicates(none).count() == 0
 
 
+def test_sketches_are_compared_in_one_python_step(spark, capsys):
+    """Each further step on Python would hold one more worker process for each task."""
+    draw = np.random.default_rng(2)
+    sketch = draw.integers(0, 9000, (2, near_dedup.REGISTERS)).astype(np.uint16)
+    rows = [(b"p", sketch[0].tobytes(), 500), (b"q", sketch[0].tobytes(), 500), (b"r", sketch[1].tobytes(), 500)]
+    sets = spark.createDataFrame(rows, "set_key binary, sketch binary, n_shingles long")
+    pairs = spark.createDataFrame([(b"p", b"q"), (b"p", b"r")], "a binary, b binary")
+    likely = near_dedup._likely(pairs, sets, 0.85)
+    assert [(bytes(row.a), bytes(row.b), round(row.likeness, 6)) for row in likely.collect()] == [(b"p", b"q", 1.0)]
+    likely.explain()
+    steps = re.findall(r"ArrowEvalPython|MapInArrow", capsys.readouterr().out.split("== Initial Plan ==")[0])
+    assert len(steps) == 1
+
+
 def test_near_duplicates_are_dropped_by_row(spark):
     text = " ".join(f"w{i}" for i in range(40))
     rows = [(1, text, "a", 0), (2, text + " x", "a", 0), (2, "another text", "a", 0), (3, "third", "a", 0), (3, "third", "a", 0)]
