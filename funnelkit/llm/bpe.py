@@ -5,10 +5,10 @@ from __future__ import annotations
 import hashlib
 import heapq
 import json
+import re
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +16,10 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-from funnelkit.llm.text_arrays import small_batches
+from funnelkit.llm.text_arrays import small_batches, text_bytes
 
-# How byte-level vocabularies cut text into words before merging.
-WORD_PATTERN = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-)
+BLANK, LETTER, NUMBER, OTHER = range(4)
+CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 NO_RANK = (1 << 31) - 1
 SHORT_WORD = 128
 CACHED_WORDS = 1 << 18
@@ -39,6 +36,50 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b if b in printable else next(hidden)): b for b in range(256)}
 
 
+def _kinds() -> np.ndarray:
+    """Whether each code point is white space, a letter, a number or something else."""
+    kinds = np.full(0x110000, OTHER, np.uint8)
+    every = "".join(map(chr, range(len(kinds))))
+    for kind, name in ((BLANK, "White_Space"), (LETTER, "L"), (NUMBER, "N")):
+        for run in regex.finditer(rf"\p{{{name}}}+", every):
+            kinds[run.start() : run.end()] = kind
+    return kinds
+
+
+def word_starts(raw: np.ndarray, bounds: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """Marks where words start in the UTF-8 bytes of texts that begin and end at bounds.
+
+    Byte-level vocabularies cut texts into contractions and runs of letters, numbers or other characters,
+    each with one space before it, and the white space left between them.
+    """
+    kind = kinds[:256][raw]
+    for size, least in ((2, 0xC0), (3, 0xE0), (4, 0xF0)):  # longer characters are set again in their turn
+        at = np.flatnonzero(raw >= least)
+        code = raw[at].astype(np.int32) & (0x7F >> size)
+        for i in range(1, size):
+            code = code << 6 | raw[at + i] & 0x3F
+        for i in range(size):
+            kind[at + i] = kinds[code]
+    edge = np.zeros(len(raw) + 1, bool)
+    edge[bounds] = True
+    starts = edge.copy()
+    starts[1:-1] |= kind[1:] != kind[:-1]
+    # The last white space before a run is cut off from the rest; a plain space belongs to the run.
+    last = np.flatnonzero((kind[:-1] == BLANK) & starts[1:-1] & ~edge[1:-1])
+    starts[last[raw[last] == ord(" ")] + 1] = False
+    while (inside := raw[last] & 0xC0 == 0x80).any():
+        last = last - inside
+    starts[last] = True
+    quotes = np.flatnonzero((raw == ord("'")) & starts[:-1])
+    for word in CONTRACTIONS:
+        at = quotes[quotes + len(word) <= len(raw)]
+        for i in range(1, len(word)):
+            at = at[(raw[at + i] == word[i]) & ~edge[at + i]]
+        starts[at + 1] = False
+        starts[at + len(word)] = True
+    return starts[:-1]
+
+
 class Codec(dict):
     """Encodes words by merge rank and decodes ids; as a dict it maps words to their ids.
 
@@ -61,9 +102,10 @@ class Codec(dict):
         self.byte_ids = np.array([self.ids[bytes([b])] for b in range(256)], np.int32)
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.token_bytes |= {i: content.encode() for content, i in self.special.items()}
-        self.words = regex.compile(WORD_PATTERN)
-        longest_first = sorted(self.special, key=len, reverse=True)
-        self.specials = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")")
+        self.byte_ranks = self._rank(np.repeat(self.byte_ids, 256), np.tile(self.byte_ids, 256)).astype(np.int32)
+        self.kinds = _kinds()
+        longest_first = sorted((content.encode() for content in self.special), key=len, reverse=True)
+        self.specials = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
         self.clear()
 
     def clear(self) -> None:
@@ -77,16 +119,19 @@ class Codec(dict):
 
     def learn(self, words: Iterable[str]) -> None:
         """Merges words and keeps their ids, words of like length together."""
-        by_width: dict[int, list[str]] = {}
-        for word in words:
-            by_width.setdefault(max(len(word.encode()) - 1, 7).bit_length(), []).append(word)
-        for width, alike in by_width.items():
-            if 1 << width > SHORT_WORD:
-                self.update((word, _packed(self._merge_long(word.encode()))) for word in alike)
-            else:
-                for at in range(0, len(alike), MERGED_AT_ONCE):
-                    some = alike[at : at + MERGED_AT_ONCE]
-                    self.update(zip(some, self._merge_short([word.encode() for word in some], 1 << width)))
+        words = np.array([*words], object)
+        if not len(words):
+            return
+        raw, offsets = text_bytes(pa.array(words, pa.string()))
+        sizes = np.diff(offsets)
+        order = np.argsort(sizes, kind="stable")
+        start = 0
+        for stop in np.searchsorted(sizes[order], [8, 16, 32, 64, SHORT_WORD], "right").tolist():
+            for at in range(start, stop, MERGED_AT_ONCE):
+                some = order[at : min(at + MERGED_AT_ONCE, stop)]
+                self.update(zip(words[some].tolist(), self._merge_short(raw, offsets[some], sizes[some])))
+            start = stop
+        self.update((word, _packed(self._merge_long(word.encode()))) for word in words[order[start:]].tolist())
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge ranks of pairs of ids, NO_RANK where they don't merge or a part is missing (-1)."""
@@ -94,37 +139,38 @@ class Codec(dict):
         at = np.minimum(np.searchsorted(self.pair_keys, pairs), len(self.pair_keys) - 1)
         return np.where((self.pair_keys[at] == pairs) & (right >= 0), self.pair_ranks[at], NO_RANK)
 
-    def _merge_short(self, words: list[bytes], width: int) -> list[bytes]:
+    def _merge_short(self, raw: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> list[bytes]:
         """Merges many words at once: a row each of parts and of the ranks between neighbours.
 
         Each pass finds every word's lowest rank (leftmost first), deletes the boundary there and
-        refreshes the ranks beside it, until no word has a pair left.
+        refreshes the ranks beside it, until no word has a pair left. Rows end with at least one missing
+        part, and get shorter by one with each pass.
         """
-        raw = np.array(words, f"S{width}").view(np.uint8).reshape(len(words), width)
-        used = np.array([len(word) for word in words])
-        parts = np.where(np.arange(width) < used[:, None], self.byte_ids[raw], -1).astype(np.int32)
-        parts = np.hstack([parts, np.full((len(words), 1), -1, np.int32)])
-        ranks = self._rank(parts[:, :-1], parts[:, 1:]).astype(np.int32)
-        done, rows = np.empty_like(parts), np.arange(len(words))
-        columns = np.arange(width + 1)
+        columns = np.arange(sizes.max() + 1)
+        letters = raw[np.minimum(starts[:, None] + columns, len(raw) - 1)].astype(np.int32)
+        parts = np.where(columns < sizes[:, None], self.byte_ids[letters], -1).astype(np.int32)
+        ranks = self.byte_ranks[letters[:, :-1] << 8 | letters[:, 1:]]
+        ranks[columns[1:] >= sizes[:, None]] = NO_RANK
+        done, rows = np.full_like(parts, -1), np.arange(len(sizes))
         while len(rows):
             at = ranks.argmin(1)
             best = ranks[np.arange(len(rows)), at]
             if (over := best == NO_RANK).any():
-                done[rows[over]] = parts[over]
+                done[rows[over], : parts.shape[1]] = parts[over]
                 rows, parts, ranks, at, best = (x[~over] for x in (rows, parts, ranks, at, best))
+                if not len(rows):
+                    break
             each = np.arange(len(rows))
             parts[each, at] = self.merged_ids[best]
-            parts = np.take_along_axis(parts, np.minimum(columns + (columns > at[:, None]), width), 1)
-            parts[:, -1] = -1
-            ranks = np.take_along_axis(ranks, np.minimum(columns[:-1] + (columns[:-1] >= at[:, None]), width - 1), 1)
-            ranks[:, -1] = NO_RANK
+            kept = columns[: ranks.shape[1]] != at[:, None]
+            ranks = ranks[kept].reshape(len(rows), -1)
+            parts = np.hstack([parts[:, :1], parts[:, 1:][kept].reshape(len(rows), -1)])
             ranks[each, at] = self._rank(parts[each, at], parts[each, at + 1])
             before = np.maximum(at - 1, 0)
             ranks[each, before] = self._rank(parts[each, before], parts[each, before + 1])
-        ends = (np.arange(len(words)) * done.shape[1] + (done >= 0).sum(1)) * done.itemsize
-        raw, size = done.tobytes(), done.shape[1] * done.itemsize
-        return [raw[start:end] for start, end in zip(range(0, len(raw), size), ends.tolist())]
+        ends = (np.arange(len(sizes)) * done.shape[1] + (done >= 0).sum(1)) * done.itemsize
+        ids, size = done.tobytes(), done.shape[1] * done.itemsize
+        return [ids[start:end] for start, end in zip(range(0, len(ids), size), ends.tolist())]
 
     def _merge_long(self, raw: bytes) -> tuple[int, ...]:
         """The same merges for words too long to scan each time: a heap of pairs over linked parts."""
@@ -150,24 +196,46 @@ class Codec(dict):
                     heapq.heappush(heap, (found[0], at, found[1], parts[at], parts[after]))
         return tuple(part for part in parts if part >= 0)
 
-    def encode_arrays(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """Ids of each text; the strings of special tokens become those tokens."""
-        cut = [self._words(text) for text in texts]
+    def encode_arrays(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Ids of each text; the strings of special tokens become those tokens. Texts must not be null.
+
+        All texts are cut into words at once, and each different word is looked up once.
+        """
+        raw, bounds = text_bytes(texts)
+        starts = np.flatnonzero(self._word_starts(raw, bounds))
+        offsets = np.append(starts, len(raw)).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(raw)]
+        cut = pa.Array.from_buffers(pa.string(), len(starts), buffers).dictionary_encode()
+        words, which = cut.dictionary.to_numpy(zero_copy_only=False).tolist(), cut.indices.to_numpy()
         if len(self) > CACHED_WORDS:
             self.clear()
-        self.learn({*chain.from_iterable(cut)}.difference(self))
-        for words in cut:
-            yield np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
+        self.learn(word for word in words if word not in self)
+        packed = [*map(self.__getitem__, words)]
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // np.dtype(np.int32).itemsize
+        counts = sizes[which]
+        ends = np.append(0, np.cumsum(counts))
+        at = np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], counts) + np.arange(ends[-1])
+        ids = np.frombuffer(b"".join(packed), np.int32)[at]
+        cuts = ends[np.searchsorted(starts, bounds)].tolist()
+        return (ids[start:end] for start, end in zip(cuts, cuts[1:]))
 
     def encode_batch(self, texts: list[str]) -> Iterator[list[int]]:
         """The same ids as lists."""
-        return (ids.tolist() for ids in self.encode_arrays(texts))
-
-    def _words(self, text: str) -> list[str]:
-        if not any(special in text for special in self.special):
-            return self.words.findall(text)
-        pieces = enumerate(self.specials.split(text))
-        return [word for i, piece in pieces for word in ([piece] if i % 2 else self.words.findall(piece))]
+        return (ids.tolist() for ids in self.encode_arrays(pa.array(texts, pa.string())))
+
+    def _word_starts(self, raw: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Where words start, special tokens as one word each."""
+        if not self.specials.search(raw):
+            return word_starts(raw, bounds, self.kinds)
+        spans = [
+            (start + found.start(), start + found.end())
+            for start, end in zip(bounds.tolist(), bounds[1:].tolist())
+            for found in self.specials.finditer(raw[start:end])
+        ]
+        starts = word_starts(raw, np.append(bounds, np.array(spans, np.int64).ravel()), self.kinds)
+        for start, end in spans:
+            starts[start + 1 : end] = False
+        return starts
 
     def decode(self, ids: list[int]) -> str:
         """Text of ids; byte sequences that aren't UTF-8 become replacement characters."""
@@ -208,7 +276,7 @@ def encode_and_decode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
         for batch in small_batches(batches):
             ids, encoded, decoded = [], [], []
             # Only one text's ids are Python integers at a time: a worker keeps the memory it once took.
-            for found in codec.encode_arrays(batch["text"].to_pylist()):
+            for found in codec.encode_arrays(batch["text"]):
                 listed = found.tolist()
                 ids.append(found)
                 encoded.append(hashlib.sha256(",".join(map(digits.__getitem__, listed)).encode()).hexdigest())

@@ -113,7 +113,7 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, row_tokens: int = ROW_
         codec, pieces, held = codec_of(name), [], 0
         next_id = TaskContext.get().partitionId() << 33
         for batch in small_batches(batches):
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), codec.encode_arrays(batch["text"].to_pylist())):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), codec.encode_arrays(batch["text"])):
                 pieces.extend((doc_id, at, ids[at : at + row_tokens]) for at in range(0, len(ids), row_tokens))
                 held += len(ids)
             if held >= ROUND_TOKENS:

@@ -329,6 +329,32 @@ def test_codec_equals_the_tokenizers_library(docs, texts, none):
     assert bpe.encode_and_decode(none, jobs.vocabulary_path()).count() == 0
 
 
+def test_words_end_with_their_text():
+    from tokenizers import Tokenizer
+
+    with open(jobs.vocabulary_path(), encoding="utf-8") as file:
+        codec = bpe.Codec(file.read())
+    reference, draw = Tokenizer.from_file(jobs.vocabulary_path()), random.Random(6)
+    parts = [" ", "'", "s", "'re", "ve", "\n", "\u3000", "9", "é", "😀", "<|endoftext|>", "<|endo", "ftext|>"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 9))) for _ in range(5000)] + ["<|endo", "ftext|>", "'", "s", "'r", "e", ""]
+    assert [*codec.encode_batch(texts)] == [e.ids for e in reference.encode_batch(texts, add_special_tokens=False)]
+    assert [*codec.encode_batch([""])] == [[]] and [*codec.encode_batch([])] == []
+
+
+def test_looks_up_each_different_word_once():
+    class Counting(bpe.Codec):
+        looked_up = 0
+
+        def __getitem__(self, word):
+            self.looked_up += 1
+            return super().__getitem__(word)
+
+    with open(jobs.vocabulary_path(), encoding="utf-8") as file:
+        codec = Counting(file.read())
+    assert [len(ids) for ids in codec.encode_batch([" one two" * 1000, " two one" * 500])] == [2000, 1000]
+    assert codec.looked_up == 2
+
+
 def test_merging_many_new_words_takes_little_memory():
     with open(jobs.vocabulary_path(), encoding="utf-8") as file:
         codec = bpe.Codec(file.read())
